@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+
+Each entry is written over the input tables registered as views under their
+names (``trip_records``, ``prior_trips`` and so on).
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
