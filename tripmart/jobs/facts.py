@@ -51,9 +51,10 @@ def fact_trip_keyed(spark: SparkSession, folder: str) -> DataFrame:
     return variants.keyed_fact(left_lookup_fact(spark, folder))
 
 
-def fact_trip_int_code(spark: SparkSession, folder: str) -> DataFrame:
+def int_code_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged ride, the fact rows an integer-code station match would produce."""
     prepared = prepare(staged(spark, folder))
-    return variants.int_code_fact(prepared, fresh_dimensions(prepared))
+    return variants.int_code_fanout(prepared, fresh_dimensions(prepared)["dim_station"])
 
 
 def fact_trip_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,25 +89,25 @@ def name_keyed_fact(prepared: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     return timed.where(F.col("start_time_key").isNotNull() & F.col("end_time_key").isNotNull()).select(*schemas.FACT_KEYS)
 
 
-def int_code_fact(prepared: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with station codes compared as truncated integers on both sides, fan-out included.
-
-    A ride matches every station whose code truncates to the same integer, as
-    the integer-code loader did; the station dimension is bounded, so the
-    fan-out is bounded by the stations that share an integer.
+def int_code_fanout(prepared: DataFrame, stations: DataFrame) -> DataFrame:
+    """How many fact rows each staged ride would become if station codes were truncated integers.
+
+    An integer-code loader matches a ride to every station whose code
+    truncates to the same integer (every non-numeric or missing code becomes
+    0), so one ride turns into start matches times end matches rows. The
+    matches are counted per integer on the bounded station dimension and
+    joined back, so the pairs themselves are never produced.
     """
-    st = dims["dim_station"].select(code_truncate("station_code").alias("code_int"), "station_key")
-    rows = prepared.select(
-        "ride_id", "start_ts", "end_ts", "rider_type", "bike_type",
-        code_truncate("start_station_id").alias("start_int"), code_truncate("end_station_id").alias("end_int"),
+    per_int = stations.groupBy(code_truncate("station_code").alias("code_int")).agg(F.count(F.lit(1)).alias("matches"))
+    rides = prepared.select("ride_id", "start_station_id", "end_station_id").distinct()
+    rides = rides.withColumns({"start_int": code_truncate("start_station_id"), "end_int": code_truncate("end_station_id")})
+    s = per_int.select(F.col("code_int").alias("start_int"), F.col("matches").alias("start_matches"))
+    e = per_int.select(F.col("code_int").alias("end_int"), F.col("matches").alias("end_matches"))
+    out = rides.join(s, "start_int", "left").join(e, "end_int", "left").fillna(0, subset=["start_matches", "end_matches"])
+    return out.select(
+        "ride_id", "start_station_id", "end_station_id", "start_int", "end_int", "start_matches", "end_matches",
+        (F.col("start_matches") * F.col("end_matches")).alias("fact_rows"),
     )
-    r = rows.join(st.select(F.col("code_int").alias("start_int"), F.col("station_key").alias("start_station_key")), "start_int")
-    r = r.join(st.select(F.col("code_int").alias("end_int"), F.col("station_key").alias("end_station_key")), "end_int")
-    r = lookup(r, dims["dim_rider"], "rider_type", "rider_type", "rider_key", "rider_key", "inner")
-    r = lookup(r, dims["dim_bike"], "bike_type", "bike_type", "bike_key", "bike_key", "inner")
-    timed = resolve_time_keys(r, dims["dim_time"])
-    ok = F.col("start_time_key").isNotNull() & F.col("end_time_key").isNotNull()
-    return timed.where(ok).select("ride_id", *schemas.FACT_KEYS).distinct()
 
 
 def keyed_fact(fact: DataFrame) -> DataFrame:

@@ -1,9 +1,223 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+"""Reference SQL (DuckDB dialect) stating what jobs return, for tests.
 
-Each entry is written over the input tables registered as views under their
-names (``trip_records``, ``prior_trips`` and so on).
+Each statement reads the input tables registered as views under their names
+(``trip_records``, ``prior_trips``, ``prior_times``, ``prior_stations``,
+``prior_riders``, ``prior_bikes``). They are written independently of the
+Spark plans: plain SQL with window functions where an order matters.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _trim(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+def parse_time(col: str) -> str:
+    """The accepted time forms as a DuckDB expression; anything else is NULL."""
+    t = _trim(col)
+    return (
+        f"(CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$') "
+        f"THEN try_cast({t} AS TIMESTAMP) "
+        f"WHEN regexp_matches({t}, '^\\d{{2}}\\.\\d{{2}}\\.\\d{{4}} \\d{{2}}:\\d{{2}}$') "
+        f"THEN try_strptime({t}, '%d.%m.%Y %H:%M') "
+        f"WHEN regexp_matches({t}, '^\\d{{2}}\\.\\d{{2}}\\.\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}$') "
+        f"THEN try_strptime({t}, '%d.%m.%Y %H:%M:%S') END)"
+    )
+
+
+def _parts(ts: str) -> str:
+    return (
+        f"CAST(day({ts}) AS INT) AS day, CAST(weekofyear({ts}) AS INT) AS iso_week, "
+        f"CAST(month({ts}) AS INT) AS month, CAST(year({ts}) AS INT) AS year, "
+        f"CAST(hour({ts}) AS INT) AS hour, CAST(minute({ts}) AS INT) AS minute, "
+        f"CAST(floor(second({ts})) AS INT) AS second"
+    )
+
+
+_S, _E = parse_time("started_at"), parse_time("ended_at")
+
+# Staged rows with parsed times and lower-cased types.
+_PREPARED = f"""SELECT *, {_S} AS start_ts, {_E} AS end_ts,
+       lower(member_casual) AS rider_type, lower(rideable_type) AS bike_type
+FROM trip_records"""
+
+# Complete start and end sightings, starts first (role_order 0).
+_SIGHTINGS = f"""SELECT 0 AS role_order, 'start' AS role, ride_id, received_at, start_ts,
+       start_station_id AS station_code, start_station_name AS station_name,
+       start_lat AS latitude, start_lng AS longitude
+FROM ({_PREPARED}) p
+WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL AND start_lat IS NOT NULL AND start_lng IS NOT NULL
+UNION ALL
+SELECT 1, 'end', ride_id, received_at, start_ts, end_station_id, end_station_name, end_lat, end_lng
+FROM ({_PREPARED}) p
+WHERE end_station_id IS NOT NULL AND end_station_name IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL"""
+
+# First complete sighting per code.
+_FIRSTS = f"""SELECT station_code, station_name, longitude, latitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_code
+      ORDER BY role_order, start_ts NULLS LAST, ride_id, station_name, latitude, longitude) AS rn
+  FROM ({_SIGHTINGS}) s) WHERE rn = 1"""
+
+_INSTANTS = f"""SELECT DISTINCT ts FROM (SELECT start_ts AS ts FROM ({_PREPARED}) a UNION ALL SELECT end_ts FROM ({_PREPARED}) b)"""
+
+_FRESH_STATIONS = f"SELECT row_number() OVER (ORDER BY station_code) AS station_key, * FROM ({_FIRSTS}) f"
+_FRESH_TIMES = f"SELECT row_number() OVER (ORDER BY ts NULLS LAST) AS time_key, ts FROM ({_INSTANTS}) i"
+_FRESH_RIDERS = f"SELECT row_number() OVER (ORDER BY rider_type NULLS LAST) AS rider_key, rider_type FROM (SELECT DISTINCT rider_type FROM ({_PREPARED}) p) d"
+_FRESH_BIKES = f"SELECT row_number() OVER (ORDER BY bike_type NULLS LAST) AS bike_key, bike_type FROM (SELECT DISTINCT bike_type FROM ({_PREPARED}) p) d"
+
+# Fact rows of a fresh star with left lookups (NULL matches NULL members, never a station).
+_LEFT_FACT = f"""SELECT DISTINCT p.ride_id, ts1.time_key AS start_time_key, ts2.time_key AS end_time_key,
+       r.rider_key, s1.station_key AS start_station_key, s2.station_key AS end_station_key, b.bike_key
+FROM ({_PREPARED}) p
+LEFT JOIN ({_FRESH_TIMES}) ts1 ON p.start_ts IS NOT DISTINCT FROM ts1.ts
+LEFT JOIN ({_FRESH_TIMES}) ts2 ON p.end_ts IS NOT DISTINCT FROM ts2.ts
+LEFT JOIN ({_FRESH_RIDERS}) r ON p.rider_type IS NOT DISTINCT FROM r.rider_type
+LEFT JOIN ({_FRESH_BIKES}) b ON p.bike_type IS NOT DISTINCT FROM b.bike_type
+LEFT JOIN ({_FRESH_STATIONS}) s1 ON p.start_station_id = s1.station_code
+LEFT JOIN ({_FRESH_STATIONS}) s2 ON p.end_station_id = s2.station_code"""
+
+# Business rows of the fresh load: both codes are station codes, ride ids with two rows held back.
+_FRESH_BUSINESS = f"""WITH c AS (
+  SELECT DISTINCT ride_id, start_ts AS started_at, end_ts AS ended_at, rider_type, bike_type,
+         start_station_id AS start_station_code, end_station_id AS end_station_code
+  FROM ({_PREPARED}) p
+  WHERE start_station_id IN (SELECT station_code FROM ({_FIRSTS}) f)
+    AND end_station_id IN (SELECT station_code FROM ({_FIRSTS}) f))
+SELECT * FROM c WHERE ride_id IN (SELECT ride_id FROM c GROUP BY ride_id HAVING count(*) = 1)"""
+
+
+def _top10(select: str, keys: tuple[str, str]) -> str:
+    a, b = keys
+    return f"{select} GROUP BY {a}, {b} ORDER BY trips DESC, {a} ASC NULLS LAST, {b} ASC NULLS LAST LIMIT 10"
+
+
+ORACLE_SQL: dict[str, str] = {
+    "timestamp_parse_lenient": f"SELECT ride_id, received_at, {_S} AS started_at, {_E} AS ended_at FROM trip_records",
+    "calendar_parts": f"SELECT ts, {_parts('ts')} FROM (SELECT DISTINCT {_S} AS ts FROM trip_records) WHERE ts IS NOT NULL",
+    "category_lowercase": "SELECT ride_id, received_at, lower(rideable_type) AS rideable_type, lower(member_casual) AS member_casual FROM trip_records",
+    "coordinate_microdegree_scale": (
+        "SELECT ride_id, received_at, start_lat / 1e6 AS start_lat, start_lng / 1e6 AS start_lng, "
+        "end_lat / 1e6 AS end_lat, end_lng / 1e6 AS end_lng FROM trip_records"
+    ),
+    "fill_unknown_station_names": (
+        "SELECT ride_id, received_at, coalesce(start_station_name, 'Unknown') AS start_station_name, "
+        "coalesce(end_station_name, 'Unknown') AS end_station_name FROM trip_records"
+    ),
+    "distinct_staging_rows": "SELECT DISTINCT * FROM trip_records",
+    "distinct_category_values": (
+        "SELECT 'rideable_type' AS column_name, rideable_type AS value, count(*) AS rows FROM trip_records GROUP BY rideable_type "
+        "UNION ALL SELECT 'member_casual', member_casual, count(*) FROM trip_records GROUP BY member_casual"
+    ),
+    "station_sightings": f"SELECT role, ride_id, received_at, start_ts AS started_at, station_code, station_name, latitude, longitude FROM ({_SIGHTINGS}) s",
+    "station_code_strip_dot": """SELECT code AS station_code,
+        coalesce(CASE WHEN regexp_matches(replace(code, '.', ''), '^[+-]?\\d+$') THEN try_cast(replace(code, '.', '') AS BIGINT) END, 0) AS code_value
+        FROM (SELECT start_station_id AS code FROM trip_records UNION SELECT end_station_id FROM trip_records)""",
+    "station_code_truncate": """SELECT code AS station_code,
+        coalesce(CASE WHEN regexp_matches(code, '^[+-]?\\d+(\\.\\d+)?$') THEN try_cast(regexp_extract(code, '^([+-]?\\d+)', 1) AS BIGINT) END, 0) AS code_value
+        FROM (SELECT start_station_id AS code FROM trip_records UNION SELECT end_station_id FROM trip_records)""",
+    "dim_time": f"SELECT t.time_key, t.ts, {_parts('t.ts')} FROM ({_FRESH_TIMES}) t",
+    "dim_time_no_null": f"SELECT row_number() OVER (ORDER BY ts) AS time_key, ts, {_parts('ts')} FROM ({_INSTANTS}) i WHERE ts IS NOT NULL",
+    "dim_rider": _FRESH_RIDERS,
+    "dim_bike": _FRESH_BIKES,
+    "dim_rider_raw": (
+        "SELECT row_number() OVER (ORDER BY rider_type) AS rider_key, rider_type FROM "
+        "(SELECT DISTINCT member_casual AS rider_type FROM trip_records WHERE member_casual IS NOT NULL)"
+    ),
+    "new_station_codes": f"SELECT DISTINCT station_code FROM ({_SIGHTINGS}) s WHERE station_code NOT IN (SELECT station_code FROM prior_stations)",
+    "dim_station": f"""SELECT (SELECT max(station_key) FROM prior_stations) + row_number() OVER (ORDER BY station_code) AS station_key,
+        station_code, station_name, longitude, latitude
+        FROM ({_FIRSTS}) f WHERE station_code NOT IN (SELECT station_code FROM prior_stations)""",
+    "dim_station_variants": f"""SELECT station_code, station_name, latitude, longitude, count(*) AS sightings,
+        count(*) OVER (PARTITION BY station_code) AS variants
+        FROM ({_SIGHTINGS}) s GROUP BY station_code, station_name, latitude, longitude""",
+    "dim_station_by_name": f"""SELECT row_number() OVER (ORDER BY station_name) AS station_key, station_name, longitude, latitude FROM (
+        SELECT coalesce(start_station_name, 'Unknown') AS station_name, start_lng AS longitude, start_lat AS latitude,
+               row_number() OVER (PARTITION BY coalesce(start_station_name, 'Unknown')
+                   ORDER BY start_ts NULLS LAST, ride_id, start_lat NULLS LAST, start_lng NULLS LAST) AS rn
+        FROM ({_PREPARED}) p) WHERE rn = 1""",
+    "surrogate_keys": f"""SELECT (SELECT max(time_key) FROM prior_times) + row_number() OVER (ORDER BY ts NULLS LAST) AS time_key, ts
+        FROM ({_INSTANTS}) i WHERE NOT EXISTS (SELECT 1 FROM prior_times t WHERE t.ts IS NOT DISTINCT FROM i.ts)""",
+    "dim_validity": """SELECT 'rider' AS dimension, rider_key AS member_key, rider_type AS member_value,
+        TIMESTAMP '2025-07-01 00:00:00' AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to FROM prior_riders
+        UNION ALL SELECT 'bike', bike_key, bike_type, TIMESTAMP '2025-07-01 00:00:00', TIMESTAMP '9999-12-31 00:00:00' FROM prior_bikes""",
+    "fact_trip_left": _LEFT_FACT,
+    "complete_key_filter": f"""SELECT * FROM ({_LEFT_FACT}) f WHERE start_time_key IS NOT NULL AND end_time_key IS NOT NULL
+        AND rider_key IS NOT NULL AND start_station_key IS NOT NULL AND end_station_key IS NOT NULL AND bike_key IS NOT NULL""",
+    "warehouse_initial_load": _FRESH_BUSINESS,
+    "entry_peak_hour_station": _top10(
+        f"""SELECT CAST(hour(b.started_at) AS INT) AS hour, s.station_name, count(*) AS trips
+        FROM ({_FRESH_BUSINESS}) b JOIN ({_FIRSTS}) s ON b.start_station_code = s.station_code""",
+        ("hour", "station_name"),
+    ),
+    "peak_hour_station": _top10(
+        """SELECT t.hour, s.station_name, count(*) AS trips FROM prior_trips f
+        JOIN prior_times t ON f.start_time_key = t.time_key JOIN prior_stations s ON f.start_station_key = s.station_key""",
+        ("hour", "station_name"),
+    ),
+    "peak_hour_rider": _top10(
+        """SELECT t.hour, r.rider_type, count(*) AS trips FROM prior_trips f
+        JOIN prior_times t ON f.start_time_key = t.time_key JOIN prior_riders r ON f.rider_key = r.rider_key""",
+        ("hour", "rider_type"),
+    ),
+    "bike_type_usage": """SELECT b.bike_type, count(*) AS trips FROM prior_trips f JOIN prior_bikes b ON f.bike_key = b.bike_key
+        GROUP BY b.bike_type ORDER BY trips DESC, b.bike_type ASC NULLS LAST""",
+    "trips_by_rider_and_bike": """SELECT r.rider_type, b.bike_type, count(*) AS trips FROM prior_trips f
+        JOIN prior_riders r ON f.rider_key = r.rider_key JOIN prior_bikes b ON f.bike_key = b.bike_key GROUP BY ALL""",
+    "star_denormalize": """SELECT f.ride_id, t1.ts AS started_at, t2.ts AS ended_at, r.rider_type, b.bike_type,
+        s1.station_code AS start_station_code, s1.station_name AS start_station_name,
+        s2.station_code AS end_station_code, s2.station_name AS end_station_name
+        FROM prior_trips f JOIN prior_times t1 ON f.start_time_key = t1.time_key JOIN prior_times t2 ON f.end_time_key = t2.time_key
+        JOIN prior_riders r ON f.rider_key = r.rider_key JOIN prior_bikes b ON f.bike_key = b.bike_key
+        JOIN prior_stations s1 ON f.start_station_key = s1.station_key JOIN prior_stations s2 ON f.end_station_key = s2.station_key""",
+    "check_primary_key_fact": """SELECT start_time_key, end_time_key, rider_key, start_station_key, end_station_key, bike_key,
+        count(*) AS rows, count(DISTINCT ride_id) AS rides FROM prior_trips GROUP BY ALL
+        HAVING count(*) > 1 OR start_time_key IS NULL OR end_time_key IS NULL OR rider_key IS NULL
+            OR start_station_key IS NULL OR end_station_key IS NULL OR bike_key IS NULL""",
+    "check_foreign_keys_fact": """
+        SELECT 'start_time_key' AS key_column, start_time_key AS key_value, count(*) AS orphan_rows FROM prior_trips
+          WHERE start_time_key IS NOT NULL AND start_time_key NOT IN (SELECT time_key FROM prior_times) GROUP BY 2
+        UNION ALL SELECT 'end_time_key', end_time_key, count(*) FROM prior_trips
+          WHERE end_time_key IS NOT NULL AND end_time_key NOT IN (SELECT time_key FROM prior_times) GROUP BY 2
+        UNION ALL SELECT 'rider_key', rider_key, count(*) FROM prior_trips
+          WHERE rider_key IS NOT NULL AND rider_key NOT IN (SELECT rider_key FROM prior_riders) GROUP BY 2
+        UNION ALL SELECT 'start_station_key', start_station_key, count(*) FROM prior_trips
+          WHERE start_station_key IS NOT NULL AND start_station_key NOT IN (SELECT station_key FROM prior_stations) GROUP BY 2
+        UNION ALL SELECT 'end_station_key', end_station_key, count(*) FROM prior_trips
+          WHERE end_station_key IS NOT NULL AND end_station_key NOT IN (SELECT station_key FROM prior_stations) GROUP BY 2
+        UNION ALL SELECT 'bike_key', bike_key, count(*) FROM prior_trips
+          WHERE bike_key IS NOT NULL AND bike_key NOT IN (SELECT bike_key FROM prior_bikes) GROUP BY 2""",
+    "check_unique_ride_ids": f"""WITH staged AS (
+          SELECT DISTINCT ride_id, rideable_type, {_S} AS s, {_E} AS e, start_station_name, start_station_id,
+                 end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual FROM trip_records),
+        counted AS (SELECT ride_id, 1 AS st, 0 AS sg FROM prior_trips UNION ALL SELECT ride_id, 0, 1 FROM staged)
+        SELECT ride_id, sum(st)::BIGINT AS stored, sum(sg)::BIGINT AS staged FROM counted WHERE ride_id IS NOT NULL
+        GROUP BY ride_id HAVING count(*) > 1""",
+    "duplicate_ride_report": """WITH v AS (SELECT ride_id, count(DISTINCT (ride_id, rideable_type, started_at, ended_at, start_station_name,
+            start_station_id, end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual)) AS versions
+            FROM trip_records GROUP BY ride_id)
+        SELECT t.ride_id, count(*) AS rows, any_value(v.versions) AS versions, count(DISTINCT source_file) AS files,
+               min(received_at) AS first_received, max(received_at) AS last_received,
+               CASE WHEN any_value(v.versions) = 1 THEN 'copy' ELSE 'changed' END AS kind
+        FROM trip_records t JOIN v ON t.ride_id = v.ride_id GROUP BY t.ride_id HAVING count(*) > 1""",
+    "late_arrival_report": f"""SELECT source_file, CAST(date_trunc('month', {_S}) AS TIMESTAMP) AS start_month, count(*) AS rows,
+        count(*) FILTER (WHERE received_at > {_S} + INTERVAL 24 HOUR) AS late_rows FROM trip_records GROUP BY ALL""",
+    "table_row_counts": """SELECT 'trip_records' AS table_name, count(*) AS row_count FROM trip_records
+        UNION ALL SELECT 'prior_trips', count(*) FROM prior_trips UNION ALL SELECT 'prior_times', count(*) FROM prior_times
+        UNION ALL SELECT 'prior_stations', count(*) FROM prior_stations UNION ALL SELECT 'prior_riders', count(*) FROM prior_riders
+        UNION ALL SELECT 'prior_bikes', count(*) FROM prior_bikes""",
+    "truncated_code_collisions": """WITH codes AS (SELECT start_station_id AS code FROM trip_records UNION SELECT end_station_id FROM trip_records),
+        v AS (SELECT 'strip_dot' AS rule,
+                coalesce(CASE WHEN regexp_matches(replace(code, '.', ''), '^[+-]?\\d+$') THEN try_cast(replace(code, '.', '') AS BIGINT) END, 0) AS code_value
+              FROM codes
+              UNION ALL SELECT 'truncate',
+                coalesce(CASE WHEN regexp_matches(code, '^[+-]?\\d+(\\.\\d+)?$') THEN try_cast(regexp_extract(code, '^([+-]?\\d+)', 1) AS BIGINT) END, 0)
+              FROM codes)
+        SELECT rule, code_value, count(*) AS codes FROM v GROUP BY ALL HAVING count(*) >= 2""",
+    "trip_keys_sql_nulls": """SELECT t.ride_id, t.received_at, r.rider_key, b.bike_key, s1.station_key AS start_station_key, s2.station_key AS end_station_key
+        FROM trip_records t
+        LEFT JOIN (SELECT rider_type, min(rider_key) AS rider_key FROM prior_riders GROUP BY 1) r ON lower(t.member_casual) = r.rider_type
+        LEFT JOIN (SELECT bike_type, min(bike_key) AS bike_key FROM prior_bikes GROUP BY 1) b ON lower(t.rideable_type) = b.bike_type
+        LEFT JOIN prior_stations s1 ON t.start_station_id = s1.station_code
+        LEFT JOIN prior_stations s2 ON t.end_station_id = s2.station_code""",
+}
