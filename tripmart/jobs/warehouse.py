@@ -105,3 +105,11 @@ def fact_trip_load_raw_case(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = resolve(prepare(staged(spark, folder), normalize=False), normalized.dims)
     return raw.loaded.select("ride_id", *schemas.FACT_KEYS).distinct()
+
+
+def warehouse_batch_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging file by file onto the stored star; returns each added fact row with its file."""
+    from tripmart.plans.loads import load_in_order
+
+    added = load_in_order(warehouse_with_prior(spark, folder), staged(spark, folder))
+    return added.select("ride_id", "source_file", *schemas.FACT_KEYS)

@@ -75,32 +75,19 @@ class Resolution:
 def resolve(prepared: DataFrame, dims: dict[str, DataFrame], null_matches: bool = True) -> Resolution:
     """Resolve keys with left lookups and split rows into loaded and rejected.
 
-    Only time lookups can be expensive, so rows missing a station, rider or
-    bike key are split off before them and only pruned columns go on.
-    ``loaded`` carries the six keys and the business values; ``rejected``
-    carries the staged trip columns and a ``reason``.
+    Bounded dimensions are looked up first; the fact-sized time lookups then
+    run on pruned columns. The resolved batch is written once to the shared
+    checkpoint folder, and ``loaded`` (the six keys and business values) and
+    ``rejected`` (the staged trip columns and a ``reason``) are filters over it.
     """
     small = resolve_small_keys(prepared, dims, null_matches)
-    small_ok = F.col("start_station_key").isNotNull() & F.col("end_station_key").isNotNull()
-    small_ok = small_ok & F.col("rider_key").isNotNull() & F.col("bike_key").isNotNull()
-    carry = [
-        "ride_id", "started_at", "ended_at", "start_station_id", "end_station_id",
-        "start_ts", "end_ts", "rider_type", "bike_type",
-        "rider_key", "bike_key", "start_station_key", "end_station_key",
-    ]
-    timed = resolve_time_keys(small.where(small_ok).select(*carry), dims["dim_time"], null_matches)
-    time_ok = F.col("start_time_key").isNotNull() & F.col("end_time_key").isNotNull()
-    loaded = timed.where(time_ok)
-    trip = schemas.TRIP_COLUMNS
-    rejected_small = small.where(~small_ok).withColumns(
-        {"start_time_key": F.lit(0).cast("long"), "end_time_key": F.lit(0).cast("long")}
-    )
-    rejected_time = timed.where(~time_ok).withColumns(
-        {c: F.lit(None).cast(prepared.schema[c].dataType) for c in trip if c not in carry}
-    )
-    cols = [*trip, *schemas.FACT_KEYS]
-    rejected = rejected_small.select(*cols).unionByName(rejected_time.select(*cols))
-    return Resolution(loaded=loaded, rejected=rejected.withColumn("reason", reject_reason()))
+    carry = [*schemas.TRIP_COLUMNS, "start_ts", "end_ts", "rider_type", "bike_type",
+             "rider_key", "bike_key", "start_station_key", "end_station_key"]
+    resolved = resolve_time_keys(small.select(*carry), dims["dim_time"], null_matches)
+    resolved = resolved.withColumn("reason", reject_reason()).checkpoint(eager=True)
+    loaded = resolved.where(F.col("reason").isNull())
+    rejected = resolved.where(F.col("reason").isNotNull()).select(*schemas.TRIP_COLUMNS, *schemas.FACT_KEYS, "reason")
+    return Resolution(loaded=loaded, rejected=rejected)
 
 
 def fact_rows(loaded: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.operators.lookups import skip_present
@@ -128,7 +129,6 @@ def plan_fact(prepared: DataFrame, dims: dict[str, DataFrame], stored_fact: Data
     # extend, so it is materialised now rather than recomputed after the append.
     quarantined = found.quarantined.checkpoint(eager=True)
     q = Quarantine(clean=candidates.join(quarantined.select("ride_id"), "ride_id", "left_anti"), quarantined=quarantined)
-    resolution = Resolution(loaded=resolution.loaded, rejected=resolution.rejected.checkpoint(eager=True))
     rejects = reject_rows(fresh, resolution, quarantined).checkpoint(eager=True)
     return BatchPlan(prepared, delta, dims, resolution, q, rejects)
 
@@ -206,3 +206,25 @@ class BatchLoad:
         self.append_dimensions()
         plan = self.plan()
         return plan, self.append_fact(plan)
+
+
+def load_in_order(warehouse: Warehouse, raw: DataFrame, batch_col: str = "source_file") -> DataFrame:
+    """Load staging one batch at a time, in ascending ``batch_col`` order, each onto the star the last left.
+
+    Batches already recorded in the ``load_batches`` table are skipped, so a
+    stopped sequence resumes at the next batch. Returns the fact rows each
+    batch added, with the batch name.
+    """
+    warehouse.create("load_batches", _BATCH_LOG)
+    done = warehouse.read("load_batches", ["batch"]).withColumnRenamed("batch", batch_col)
+    names = [r[0] for r in raw.select(batch_col).distinct().join(done, batch_col, "left_anti").orderBy(batch_col).collect()]
+    for name in names:
+        load = BatchLoad(warehouse, raw.where(F.col(batch_col) == F.lit(name)))
+        _, written = load.run()
+        added = written["fact_trip"].select("ride_id", F.lit(name).alias("batch"), *schemas.FACT_KEYS)
+        warehouse.append("load_batch_facts", added)
+        warehouse.append("load_batches", warehouse.spark.createDataFrame([(name,)], _BATCH_LOG))
+    return warehouse.read("load_batch_facts").withColumnRenamed("batch", batch_col)
+
+
+_BATCH_LOG = T.StructType([T.StructField("batch", T.StringType())])

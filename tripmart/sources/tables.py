@@ -52,7 +52,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create(self, table: str, schema: T.StructType) -> None:
         """``CREATE TABLE IF NOT EXISTS`` from a schema, as Parquet."""
@@ -74,6 +74,9 @@ class Warehouse:
 
     def read(self, table: str, cols: Iterable[str] | None = None) -> DataFrame:
         """Scan a table, or only the listed columns (the scan then reads only those)."""
+        # Another session (a streaming micro-batch, for example) may have
+        # appended files since this session last listed the table.
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         df = self.spark.table(self.name(table))
         return df.select(*cols) if cols else df
 
@@ -84,7 +87,7 @@ class Warehouse:
         """
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.table(self.name(table)).select(*schema.fieldNames())
+        return self.read(table, schema.fieldNames())
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name; the table is created if absent."""
