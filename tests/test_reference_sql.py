@@ -1,31 +1,36 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with DuckDB SQL beside it (``<JOB>_SQL``) returns the same rows as that SQL."""
 
 import importlib
 
 import pytest
 
 from compare import duck, rows_of, same_multiset
-from tripmart.reference_sql import ORACLE_SQL
 
 ORDERED = {"peak_hour_station", "peak_hour_rider", "bike_type_usage", "entry_peak_hour_station"}
 MODULES = ["warehouse", "staging", "dimensions", "facts", "quality"]
 
 
-def job(name):
+def with_sql():
+    out = {}
     for m in MODULES:
         mod = importlib.import_module(f"tripmart.jobs.{m}")
-        if hasattr(mod, name):
-            return getattr(mod, name)
-    raise KeyError(name)
+        for attr in dir(mod):
+            name = attr[:-4].lower()
+            if attr.endswith("_SQL") and callable(getattr(mod, name, None)):
+                out[name] = (getattr(mod, name), getattr(mod, attr))
+    return out
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+JOBS = with_sql()
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
     folder = small_dir if which == "small" else odd_dir
-    got = job(name)(spark, folder)
-    con = duck(folder)
-    rel = con.execute(ORACLE_SQL[name])
+    job, sql = JOBS[name]
+    got = job(spark, folder)
+    rel = duck(folder).execute(sql)
     want_cols = [d[0] for d in rel.description]
     want = rows_of(rel.fetchall())
     assert got.columns == want_cols
@@ -33,4 +38,6 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
     if name in ORDERED:
         assert have == want
     else:
-        assert same_multiset(have, want), (len(have), len(want), sorted(set(have) - set(want), key=str)[:5], sorted(set(want) - set(have), key=str)[:5])
+        extra = sorted(set(have) - set(want), key=str)[:5]
+        missing = sorted(set(want) - set(have), key=str)[:5]
+        assert same_multiset(have, want), (len(have), len(want), extra, missing)

@@ -20,6 +20,17 @@ from tripmart.plans.dimensions import (
 from tripmart.plans.loads import BatchLoad
 from tripmart.plans.staging import prepare, station_sightings
 from tripmart.sources.tables import Warehouse
+from tripmart.jobs.sql_common import (
+    COMPLETE_SIGHTINGS,
+    DISTINCT_INSTANTS,
+    FIRST_SIGHTINGS,
+    FRESH_BIKES,
+    FRESH_RIDERS,
+    FRESH_TIMES,
+    PREPARED_TRIPS,
+    calendar_parts_sql,
+    incremental_ctes,
+)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +121,80 @@ def dimension_transform(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB SQL stating what the jobs above return, compared with them by the tests.
+
+DIM_TIME_SQL = (
+    f"SELECT t.time_key, t.ts, {calendar_parts_sql('t.ts')} FROM ({FRESH_TIMES}) t"
+)
+
+DIM_TIME_NO_NULL_SQL = (
+    f"SELECT row_number() OVER (ORDER BY ts) AS time_key, ts, {calendar_parts_sql('ts')} FROM ({DISTINCT_INSTANTS}) i WHERE ts IS NOT NULL"
+)
+
+DIM_RIDER_SQL = (
+    FRESH_RIDERS
+)
+
+DIM_BIKE_SQL = (
+    FRESH_BIKES
+)
+
+DIM_RIDER_RAW_SQL = (
+    "SELECT row_number() OVER (ORDER BY rider_type) AS rider_key, rider_type FROM "
+        "(SELECT DISTINCT member_casual AS rider_type FROM trip_records WHERE member_casual IS NOT NULL)"
+)
+
+NEW_STATION_CODES_SQL = (
+    f"SELECT DISTINCT station_code FROM ({COMPLETE_SIGHTINGS}) s WHERE station_code NOT IN (SELECT station_code FROM prior_stations)"
+)
+
+DIM_STATION_SQL = (
+    f"""SELECT (SELECT max(station_key) FROM prior_stations) + row_number() OVER (ORDER BY station_code) AS station_key,
+        station_code, station_name, longitude, latitude
+        FROM ({FIRST_SIGHTINGS}) f WHERE station_code NOT IN (SELECT station_code FROM prior_stations)"""
+)
+
+DIM_STATION_VARIANTS_SQL = (
+    f"""SELECT station_code, station_name, latitude, longitude, count(*) AS sightings,
+        count(*) OVER (PARTITION BY station_code) AS variants
+        FROM ({COMPLETE_SIGHTINGS}) s GROUP BY station_code, station_name, latitude, longitude"""
+)
+
+DIM_STATION_BY_NAME_SQL = (
+    f"""SELECT row_number() OVER (ORDER BY station_name) AS station_key, station_name, longitude, latitude FROM (
+        SELECT coalesce(start_station_name, 'Unknown') AS station_name, start_lng AS longitude, start_lat AS latitude,
+               row_number() OVER (PARTITION BY coalesce(start_station_name, 'Unknown')
+                   ORDER BY start_ts NULLS LAST, ride_id, start_lat NULLS LAST, start_lng NULLS LAST) AS rn
+        FROM ({PREPARED_TRIPS}) p) WHERE rn = 1"""
+)
+
+SURROGATE_KEYS_SQL = (
+    f"""SELECT (SELECT max(time_key) FROM prior_times) + row_number() OVER (ORDER BY ts NULLS LAST) AS time_key, ts
+        FROM ({DISTINCT_INSTANTS}) i WHERE NOT EXISTS (SELECT 1 FROM prior_times t WHERE t.ts IS NOT DISTINCT FROM i.ts)"""
+)
+
+DIM_VALIDITY_SQL = (
+    """SELECT 'rider' AS dimension, rider_key AS member_key, rider_type AS member_value,
+        TIMESTAMP '2025-07-01 00:00:00' AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to FROM prior_riders
+        UNION ALL SELECT 'bike', bike_key, bike_type, TIMESTAMP '2025-07-01 00:00:00', TIMESTAMP '9999-12-31 00:00:00' FROM prior_bikes"""
+)
+
+STATION_INSERT_IF_ABSENT_SQL = f"""WITH {incremental_ctes()}
+SELECT station_key, station_code, station_name, longitude, latitude FROM prior_stations
+UNION ALL SELECT station_key, station_code, station_name, longitude, latitude FROM s_new"""
+
+DIMENSION_TRANSFORM_SQL = f"""WITH {incremental_ctes()}
+SELECT 'time' AS dimension, (SELECT count(*) FROM ({DISTINCT_INSTANTS}) i) AS candidates, (SELECT count(*) FROM t_new) AS added
+UNION ALL SELECT 'rider', (SELECT count(*) FROM (SELECT DISTINCT rider_type FROM p) d), (SELECT count(*) FROM r_new)
+UNION ALL SELECT 'bike', (SELECT count(*) FROM (SELECT DISTINCT bike_type FROM p) d), (SELECT count(*) FROM b_new)
+UNION ALL SELECT 'station', (SELECT count(*) FROM ({FIRST_SIGHTINGS}) f), (SELECT count(*) FROM s_new)"""
+
+DIM_STATION_INT_CODE_SQL = f"""WITH p AS ({PREPARED_TRIPS}),
+s AS (SELECT 0 AS ro, start_station_id AS code, start_station_name AS name, start_lat AS lat, start_lng AS lng, start_ts, ride_id FROM p
+      UNION ALL SELECT 1, end_station_id, end_station_name, end_lat, end_lng, start_ts, ride_id FROM p),
+v AS (SELECT *, coalesce(CASE WHEN regexp_matches(replace(code, '.', ''), '^[+-]?\\d+$') THEN try_cast(replace(code, '.', '') AS BIGINT) END, 0) AS code_value
+      FROM s WHERE name IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL)
+SELECT row_number() OVER (ORDER BY code_value) AS station_key, code_value AS station_code, name AS station_name, lng AS longitude, lat AS latitude
+FROM (SELECT *, row_number() OVER (PARTITION BY code_value ORDER BY ro, start_ts NULLS LAST, ride_id, name, lat, lng) AS rn FROM v) WHERE rn = 1"""

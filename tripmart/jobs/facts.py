@@ -15,6 +15,15 @@ from tripmart.plans.facts import left_fact
 from tripmart.plans.loads import BatchLoad, plan_in_memory
 from tripmart.plans.staging import prepare, station_sightings
 from tripmart.sources.tables import Warehouse
+from tripmart.jobs.sql_common import (
+    COMPLETE_SIGHTINGS,
+    DISTINCT_INSTANTS,
+    FRESH_QUARANTINE,
+    FRESH_STATION_CODES,
+    LEFT_LOOKUP_FACT,
+    PREPARED_TRIPS,
+    incremental_ctes,
+)
 
 
 def fresh_dimensions(prepared: DataFrame) -> dict[str, DataFrame]:
@@ -123,3 +132,77 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
         "rides_quarantined": plan.quarantine.quarantined.select("ride_id").distinct().count(),
     }
     return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts))
+
+
+# DuckDB SQL stating what the jobs above return, compared with them by the tests.
+
+FACT_TRIP_LEFT_SQL = (
+    LEFT_LOOKUP_FACT
+)
+
+COMPLETE_KEY_FILTER_SQL = (
+    f"""SELECT * FROM ({LEFT_LOOKUP_FACT}) f WHERE start_time_key IS NOT NULL AND end_time_key IS NOT NULL
+        AND rider_key IS NOT NULL AND start_station_key IS NOT NULL AND end_station_key IS NOT NULL AND bike_key IS NOT NULL"""
+)
+
+TRIP_KEYS_SQL_NULLS_SQL = (
+    """SELECT t.ride_id, t.received_at, r.rider_key, b.bike_key, s1.station_key AS start_station_key, s2.station_key AS end_station_key
+        FROM trip_records t
+        LEFT JOIN (SELECT rider_type, min(rider_key) AS rider_key FROM prior_riders GROUP BY 1) r ON lower(t.member_casual) = r.rider_type
+        LEFT JOIN (SELECT bike_type, min(bike_key) AS bike_key FROM prior_bikes GROUP BY 1) b ON lower(t.rideable_type) = b.bike_type
+        LEFT JOIN prior_stations s1 ON t.start_station_id = s1.station_code
+        LEFT JOIN prior_stations s2 ON t.end_station_id = s2.station_code"""
+)
+
+FACT_REJECTS_SQL = f"""SELECT * FROM (
+  SELECT ride_id, started_at, ended_at, start_station_id, end_station_id,
+    CASE WHEN start_station_id IS NULL OR start_station_id NOT IN ({FRESH_STATION_CODES}) THEN 'start_station'
+         WHEN end_station_id IS NULL OR end_station_id NOT IN ({FRESH_STATION_CODES}) THEN 'end_station'
+         WHEN ride_id IN ({FRESH_QUARANTINE}) THEN 'conflict' END AS reason
+  FROM (SELECT DISTINCT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id, end_station_name,
+               end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual FROM trip_records) r) x
+WHERE reason IS NOT NULL"""
+
+STAGING_FACT_RECONCILIATION_SQL = f"""WITH {incremental_ctes()},
+per_ride AS (SELECT ride_id, count(*) AS staged_rows,
+       count(DISTINCT (ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id, end_station_name,
+                       end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual)) AS distinct_rows
+       FROM trip_records GROUP BY ride_id)
+SELECT ride_id, staged_rows, distinct_rows,
+  CASE WHEN ride_id IN (SELECT ride_id FROM prior_trips) THEN 'stored'
+       WHEN ride_id IN (SELECT ride_id FROM q_ride UNION SELECT ride_id FROM q_pk) THEN 'quarantined'
+       WHEN ride_id IN (SELECT ride_id FROM fact_new) THEN 'loaded' ELSE 'rejected' END AS status
+FROM per_ride"""
+
+LOAD_COUNTS_SQL = f"""WITH {incremental_ctes()}
+SELECT (SELECT count(DISTINCT station_code) FROM ({COMPLETE_SIGHTINGS}) s) AS stations_seen,
+       (SELECT count(*) FROM s_new) AS stations_new,
+       (SELECT count(*) FROM fact_new) AS facts_added,
+       (SELECT count(DISTINCT ride_id) FROM p WHERE ride_id NOT IN (SELECT ride_id FROM prior_trips)
+          AND (start_station_id IS NULL OR start_station_id NOT IN (SELECT station_code FROM s_all)
+               OR end_station_id IS NULL OR end_station_id NOT IN (SELECT station_code FROM s_all))) AS rides_rejected,
+       (SELECT count(*) FROM (SELECT ride_id FROM q_ride UNION SELECT ride_id FROM q_pk) q) AS rides_quarantined"""
+
+CHECK_NOT_NULL_KEYS_SQL = f"""SELECT DISTINCT ride_id, key_column FROM (
+  SELECT ride_id, 'start_time_key' AS key_column, start_time_key IS NULL AS missing FROM ({LEFT_LOOKUP_FACT}) f
+  UNION ALL SELECT ride_id, 'end_time_key', end_time_key IS NULL FROM ({LEFT_LOOKUP_FACT}) f
+  UNION ALL SELECT ride_id, 'rider_key', rider_key IS NULL FROM ({LEFT_LOOKUP_FACT}) f
+  UNION ALL SELECT ride_id, 'start_station_key', start_station_key IS NULL FROM ({LEFT_LOOKUP_FACT}) f
+  UNION ALL SELECT ride_id, 'end_station_key', end_station_key IS NULL FROM ({LEFT_LOOKUP_FACT}) f
+  UNION ALL SELECT ride_id, 'bike_key', bike_key IS NULL FROM ({LEFT_LOOKUP_FACT}) f) u WHERE missing"""
+
+FACT_TRIP_KEYED_SQL = f"""SELECT row_number() OVER (ORDER BY ride_id, start_time_key NULLS LAST, end_time_key NULLS LAST, rider_key NULLS LAST,
+       start_station_key NULLS LAST, end_station_key NULLS LAST, bike_key NULLS LAST) AS trip_key, *
+FROM ({LEFT_LOOKUP_FACT}) f"""
+
+FACT_TRIP_BY_NAME_SQL = f"""WITH p AS ({PREPARED_TRIPS}),
+t AS (SELECT row_number() OVER (ORDER BY ts) AS time_key, ts FROM ({DISTINCT_INSTANTS}) i WHERE ts IS NOT NULL),
+r AS (SELECT row_number() OVER (ORDER BY v) AS rider_key, v FROM (SELECT DISTINCT member_casual AS v FROM p WHERE member_casual IS NOT NULL) d),
+b AS (SELECT row_number() OVER (ORDER BY v) AS bike_key, v FROM (SELECT DISTINCT rideable_type AS v FROM p WHERE rideable_type IS NOT NULL) d),
+s AS (SELECT row_number() OVER (ORDER BY station_name) AS station_key, station_name
+      FROM (SELECT DISTINCT coalesce(start_station_name, 'Unknown') AS station_name FROM p) d)
+SELECT t1.time_key AS start_time_key, t2.time_key AS end_time_key, r.rider_key, s1.station_key AS start_station_key,
+       s2.station_key AS end_station_key, b.bike_key
+FROM p JOIN t t1 ON p.start_ts = t1.ts JOIN t t2 ON p.end_ts = t2.ts JOIN r ON p.member_casual = r.v JOIN b ON p.rideable_type = b.v
+JOIN s s1 ON coalesce(p.start_station_name, 'Unknown') = s1.station_name
+JOIN s s2 ON coalesce(p.end_station_name, 'Unknown') = s2.station_name"""

@@ -21,6 +21,7 @@ from tripmart.jobs.common import staged, stored
 from tripmart.plans import monitoring, reports
 from tripmart.plans.staging import prepare, station_sightings as sightings, typed_staging
 from tripmart.sources.tables import Warehouse, read_parquet_table
+from tripmart.jobs.sql_common import COMPLETE_SIGHTINGS, ENDED, STARTED, calendar_parts_sql
 
 
 def typed_load(wh: Warehouse, raw: DataFrame, table: str = "stg_trips") -> int:
@@ -184,3 +185,97 @@ def staging_coordinate_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     wh.append("stg_trips", staged(spark, folder))
     wh.replace_columns("stg_trips", {c: repair_coordinate(c) for c in schemas.COORDINATE_COLUMNS})
     return wh.read("stg_trips").select("ride_id", "received_at", *schemas.COORDINATE_COLUMNS)
+
+
+# DuckDB SQL stating what the jobs above return, compared with them by the tests.
+
+TIMESTAMP_PARSE_LENIENT_SQL = (
+    f"SELECT ride_id, received_at, {STARTED} AS started_at, {ENDED} AS ended_at FROM trip_records"
+)
+
+CALENDAR_PARTS_SQL = (
+    f"SELECT ts, {calendar_parts_sql('ts')} FROM (SELECT DISTINCT {STARTED} AS ts FROM trip_records) WHERE ts IS NOT NULL"
+)
+
+CATEGORY_LOWERCASE_SQL = (
+    "SELECT ride_id, received_at, lower(rideable_type) AS rideable_type, lower(member_casual) AS member_casual FROM trip_records"
+)
+
+COORDINATE_MICRODEGREE_SCALE_SQL = (
+    "SELECT ride_id, received_at, start_lat / 1e6 AS start_lat, start_lng / 1e6 AS start_lng, "
+        "end_lat / 1e6 AS end_lat, end_lng / 1e6 AS end_lng FROM trip_records"
+)
+
+FILL_UNKNOWN_STATION_NAMES_SQL = (
+    "SELECT ride_id, received_at, coalesce(start_station_name, 'Unknown') AS start_station_name, "
+        "coalesce(end_station_name, 'Unknown') AS end_station_name FROM trip_records"
+)
+
+DISTINCT_STAGING_ROWS_SQL = (
+    "SELECT DISTINCT * FROM trip_records"
+)
+
+DISTINCT_CATEGORY_VALUES_SQL = (
+    "SELECT 'rideable_type' AS column_name, rideable_type AS value, count(*) AS rows FROM trip_records GROUP BY rideable_type "
+        "UNION ALL SELECT 'member_casual', member_casual, count(*) FROM trip_records GROUP BY member_casual"
+)
+
+STATION_SIGHTINGS_SQL = (
+    f"SELECT role, ride_id, received_at, start_ts AS started_at, station_code, station_name, latitude, longitude FROM ({COMPLETE_SIGHTINGS}) s"
+)
+
+STATION_CODE_STRIP_DOT_SQL = (
+    """SELECT code AS station_code,
+        coalesce(CASE WHEN regexp_matches(replace(code, '.', ''), '^[+-]?\\d+$') THEN try_cast(replace(code, '.', '') AS BIGINT) END, 0) AS code_value
+        FROM (SELECT start_station_id AS code FROM trip_records UNION SELECT end_station_id FROM trip_records)"""
+)
+
+STATION_CODE_TRUNCATE_SQL = (
+    """SELECT code AS station_code,
+        coalesce(CASE WHEN regexp_matches(code, '^[+-]?\\d+(\\.\\d+)?$') THEN try_cast(regexp_extract(code, '^([+-]?\\d+)', 1) AS BIGINT) END, 0) AS code_value
+        FROM (SELECT start_station_id AS code FROM trip_records UNION SELECT end_station_id FROM trip_records)"""
+)
+
+DUPLICATE_RIDE_REPORT_SQL = (
+    """WITH v AS (SELECT ride_id, count(DISTINCT (ride_id, rideable_type, started_at, ended_at, start_station_name,
+            start_station_id, end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual)) AS versions
+            FROM trip_records GROUP BY ride_id)
+        SELECT t.ride_id, count(*) AS rows, any_value(v.versions) AS versions, count(DISTINCT source_file) AS files,
+               min(received_at) AS first_received, max(received_at) AS last_received,
+               CASE WHEN any_value(v.versions) = 1 THEN 'copy' ELSE 'changed' END AS kind
+        FROM trip_records t JOIN v ON t.ride_id = v.ride_id GROUP BY t.ride_id HAVING count(*) > 1"""
+)
+
+LATE_ARRIVAL_REPORT_SQL = (
+    f"""SELECT source_file, CAST(date_trunc('month', {STARTED}) AS TIMESTAMP) AS start_month, count(*) AS rows,
+        count(*) FILTER (WHERE received_at > {STARTED} + INTERVAL 24 HOUR) AS late_rows FROM trip_records GROUP BY ALL"""
+)
+
+TABLE_ROW_COUNTS_SQL = (
+    """SELECT 'trip_records' AS table_name, count(*) AS row_count FROM trip_records
+        UNION ALL SELECT 'prior_trips', count(*) FROM prior_trips UNION ALL SELECT 'prior_times', count(*) FROM prior_times
+        UNION ALL SELECT 'prior_stations', count(*) FROM prior_stations UNION ALL SELECT 'prior_riders', count(*) FROM prior_riders
+        UNION ALL SELECT 'prior_bikes', count(*) FROM prior_bikes"""
+)
+
+STAGING_TYPED_LOAD_SQL = f"""SELECT ride_id, rideable_type, {STARTED} AS started_at, {ENDED} AS ended_at, start_station_name, start_station_id,
+    end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual, source_file, received_at FROM trip_records"""
+
+STAGING_APPEND_SQL = f"SELECT * FROM ({STAGING_TYPED_LOAD_SQL}) a UNION ALL SELECT * FROM ({STAGING_TYPED_LOAD_SQL}) b"
+
+STAGING_COORDINATE_REWRITE_SQL = """SELECT ride_id, received_at,
+    CASE WHEN abs(start_lat) > 180 THEN start_lat / pow(10, floor(log10(abs(start_lat))) - 1) ELSE start_lat END AS start_lat,
+    CASE WHEN abs(start_lng) > 180 THEN start_lng / pow(10, floor(log10(abs(start_lng))) - 1) ELSE start_lng END AS start_lng,
+    CASE WHEN abs(end_lat) > 180 THEN end_lat / pow(10, floor(log10(abs(end_lat))) - 1) ELSE end_lat END AS end_lat,
+    CASE WHEN abs(end_lng) > 180 THEN end_lng / pow(10, floor(log10(abs(end_lng))) - 1) ELSE end_lng END AS end_lng
+FROM trip_records"""
+
+STAGING_RIDE_LOOKUP_SQL = """SELECT * FROM trip_records WHERE ride_id = (
+    SELECT coalesce(min(CASE WHEN n > 1 THEN ride_id END), min(ride_id)) FROM (SELECT ride_id, count(*) AS n FROM trip_records GROUP BY ride_id) c)"""
+
+FACT_RIDE_LOOKUP_SQL = """SELECT * FROM prior_trips WHERE ride_id = (
+    SELECT coalesce(min(CASE WHEN n > 1 THEN ride_id END), min(ride_id)) FROM (SELECT ride_id, count(*) AS n FROM prior_trips GROUP BY ride_id) c)"""
+
+STATION_KEY_LOOKUP_SQL = "SELECT * FROM prior_stations WHERE station_key = (SELECT max(station_key) FROM prior_stations)"
+
+STORED_KEYS_OR_EMPTY_SQL = "SELECT station_code FROM prior_stations"

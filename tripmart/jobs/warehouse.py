@@ -9,6 +9,7 @@ from tripmart import schemas
 from tripmart.jobs.common import empty_warehouse, staged, stored, warehouse_with_prior
 from tripmart.plans import reports
 from tripmart.plans.loads import DIMENSIONS, BatchLoad, plan_in_memory
+from tripmart.jobs.sql_common import FIRST_SIGHTINGS, FRESH_LOAD_ROWS, after_load, incremental_ctes, top10_sql
 
 
 def entry_peak_hour_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +114,80 @@ def warehouse_batch_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
     added = load_in_order(warehouse_with_prior(spark, folder), staged(spark, folder))
     return added.select("ride_id", "source_file", *schemas.FACT_KEYS)
+
+
+# DuckDB SQL stating what the jobs above return, compared with them by the tests.
+
+WAREHOUSE_INITIAL_LOAD_SQL = (
+    FRESH_LOAD_ROWS
+)
+
+ENTRY_PEAK_HOUR_STATION_SQL = (
+    top10_sql(
+        f"""SELECT CAST(hour(b.started_at) AS INT) AS hour, s.station_name, count(*) AS trips
+        FROM ({FRESH_LOAD_ROWS}) b JOIN ({FIRST_SIGHTINGS}) s ON b.start_station_code = s.station_code""",
+        ("hour", "station_name"),
+    )
+)
+
+PEAK_HOUR_STATION_SQL = (
+    top10_sql(
+        """SELECT t.hour, s.station_name, count(*) AS trips FROM prior_trips f
+        JOIN prior_times t ON f.start_time_key = t.time_key JOIN prior_stations s ON f.start_station_key = s.station_key""",
+        ("hour", "station_name"),
+    )
+)
+
+PEAK_HOUR_RIDER_SQL = (
+    top10_sql(
+        """SELECT t.hour, r.rider_type, count(*) AS trips FROM prior_trips f
+        JOIN prior_times t ON f.start_time_key = t.time_key JOIN prior_riders r ON f.rider_key = r.rider_key""",
+        ("hour", "rider_type"),
+    )
+)
+
+BIKE_TYPE_USAGE_SQL = (
+    """SELECT b.bike_type, count(*) AS trips FROM prior_trips f JOIN prior_bikes b ON f.bike_key = b.bike_key
+        GROUP BY b.bike_type ORDER BY trips DESC, b.bike_type ASC NULLS LAST"""
+)
+
+TRIPS_BY_RIDER_AND_BIKE_SQL = (
+    """SELECT r.rider_type, b.bike_type, count(*) AS trips FROM prior_trips f
+        JOIN prior_riders r ON f.rider_key = r.rider_key JOIN prior_bikes b ON f.bike_key = b.bike_key GROUP BY ALL"""
+)
+
+STAR_DENORMALIZE_SQL = (
+    """SELECT f.ride_id, t1.ts AS started_at, t2.ts AS ended_at, r.rider_type, b.bike_type,
+        s1.station_code AS start_station_code, s1.station_name AS start_station_name,
+        s2.station_code AS end_station_code, s2.station_name AS end_station_name
+        FROM prior_trips f JOIN prior_times t1 ON f.start_time_key = t1.time_key JOIN prior_times t2 ON f.end_time_key = t2.time_key
+        JOIN prior_riders r ON f.rider_key = r.rider_key JOIN prior_bikes b ON f.bike_key = b.bike_key
+        JOIN prior_stations s1 ON f.start_station_key = s1.station_key JOIN prior_stations s2 ON f.end_station_key = s2.station_key"""
+)
+
+WAREHOUSE_INCREMENTAL_LOAD_SQL = f"WITH {incremental_ctes()} SELECT * FROM fact_new"
+
+FACT_TRIP_LOAD_SQL = f"WITH {incremental_ctes(skip_stored=False)} SELECT * FROM cand"
+
+FACT_TRIP_LOAD_RAW_CASE_SQL = f"WITH {incremental_ctes('member_casual', 'rideable_type', skip_stored=False)} SELECT * FROM cand"
+
+PEAK_HOUR_STATION_AFTER_LOAD_SQL = after_load(
+    top10_sql(
+        """SELECT t.hour, s.station_name, count(*) AS trips FROM fact f
+        JOIN times t ON f.start_time_key = t.time_key JOIN stations s ON f.start_station_key = s.station_key""",
+        ("hour", "station_name"),
+    )
+)
+
+PEAK_HOUR_RIDER_AFTER_LOAD_SQL = after_load(
+    top10_sql(
+        """SELECT t.hour, r.rider_type, count(*) AS trips FROM fact f
+        JOIN times t ON f.start_time_key = t.time_key JOIN riders r ON f.rider_key = r.rider_key""",
+        ("hour", "rider_type"),
+    )
+)
+
+BIKE_TYPE_USAGE_AFTER_LOAD_SQL = after_load(
+    """SELECT b.bike_type, count(*) AS trips FROM fact f JOIN bikes b ON f.bike_key = b.bike_key
+    GROUP BY b.bike_type ORDER BY trips DESC, b.bike_type ASC NULLS LAST"""
+)

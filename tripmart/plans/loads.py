@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,7 +165,9 @@ class BatchLoad:
 
     def __post_init__(self):
         self.warehouse.create_star()
-        self.prepared = prepare(self.raw, self.normalize)
+        # Every step reads the batch; keep its parsed form for the load.
+        # Lost blocks are recomputed from the scan, so this survives executor loss.
+        self.prepared = prepare(self.raw, self.normalize).persist(StorageLevel.MEMORY_AND_DISK)
 
     def stored_dimensions(self) -> dict[str, DataFrame]:
         return {t: self.warehouse.read(t) for t in DIMENSIONS}
@@ -205,7 +208,9 @@ class BatchLoad:
         """The whole load: dimensions, then the fact."""
         self.append_dimensions()
         plan = self.plan()
-        return plan, self.append_fact(plan)
+        written = self.append_fact(plan)
+        self.prepared.unpersist()
+        return plan, written
 
 
 def load_in_order(warehouse: Warehouse, raw: DataFrame, batch_col: str = "source_file") -> DataFrame:
