@@ -20,9 +20,11 @@ from tripmart.jobs.sql_common import (
     DISTINCT_INSTANTS,
     FRESH_QUARANTINE,
     FRESH_STATION_CODES,
+    FRESH_STATIONS,
     LEFT_LOOKUP_FACT,
     PREPARED_TRIPS,
     incremental_ctes,
+    truncate_code_sql,
 )
 
 
@@ -206,3 +208,12 @@ SELECT t1.time_key AS start_time_key, t2.time_key AS end_time_key, r.rider_key,
 FROM p JOIN t t1 ON p.start_ts = t1.ts JOIN t t2 ON p.end_ts = t2.ts JOIN r ON p.member_casual = r.v JOIN b ON p.rideable_type = b.v
 JOIN s s1 ON coalesce(p.start_station_name, 'Unknown') = s1.station_name
 JOIN s s2 ON coalesce(p.end_station_name, 'Unknown') = s2.station_name"""
+
+INT_CODE_FANOUT_SQL = f"""WITH per_int AS (SELECT {truncate_code_sql('station_code')} AS code_int, count(*) AS matches
+                 FROM ({FRESH_STATIONS}) s GROUP BY 1),
+rides AS (SELECT DISTINCT ride_id, start_station_id, end_station_id FROM trip_records),
+coded AS (SELECT *, {truncate_code_sql('start_station_id')} AS start_int, {truncate_code_sql('end_station_id')} AS end_int FROM rides)
+SELECT c.ride_id, c.start_station_id, c.end_station_id, c.start_int, c.end_int,
+       coalesce(s.matches, 0) AS start_matches, coalesce(e.matches, 0) AS end_matches,
+       coalesce(s.matches, 0) * coalesce(e.matches, 0) AS fact_rows
+FROM coded c LEFT JOIN per_int s ON c.start_int = s.code_int LEFT JOIN per_int e ON c.end_int = e.code_int"""

@@ -152,3 +152,8 @@ FRESH_QUARANTINE = f"""SELECT ride_id FROM (
   SELECT DISTINCT ride_id, start_ts, end_ts, rider_type, bike_type, start_station_id, end_station_id FROM ({PREPARED_TRIPS}) p
   WHERE start_station_id IN ({FRESH_STATION_CODES}) AND end_station_id IN ({FRESH_STATION_CODES})) c
   GROUP BY ride_id HAVING count(*) > 1"""
+
+
+def truncate_code_sql(col: str) -> str:
+    """A station code truncated to an integer; 0 for NULL and non-numeric text."""
+    return f"coalesce(CASE WHEN regexp_matches({col}, '^[+-]?\\d+(\\.\\d+)?$') THEN try_cast(regexp_extract({col}, '^([+-]?\\d+)', 1) AS BIGINT) END, 0)"
