@@ -8,6 +8,8 @@ time. No lookup forces a broadcast of data that grows with the input.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +92,24 @@ def present_in(df: DataFrame, big: DataFrame, col: str) -> DataFrame:
 def skip_present(df: DataFrame, big: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` value does not occur in ``big``."""
     return df.join(present_in(df, big, col), col, "left_anti")
+
+
+def value_range(df: DataFrame, cols: list[str]) -> tuple | None:
+    """The smallest and largest non-NULL value over ``cols`` (one aggregate), or None if all are NULL."""
+    lows, highs = [F.min(c) for c in cols], [F.max(c) for c in cols]
+    low = lows[0] if len(cols) == 1 else F.least(*lows)
+    high = highs[0] if len(cols) == 1 else F.greatest(*highs)
+    row = df.agg(low, high).first()
+    return None if row[0] is None else (row[0], row[1])
+
+
+def _literal(v) -> Column:
+    if isinstance(v, datetime.datetime):
+        return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(v)
+
+
+def within(col: str, bounds: tuple | None, keep_null: bool = False) -> Column:
+    """``col`` between the bounds (a filter Spark pushes down to the Parquet scan), optionally or NULL."""
+    cond = F.lit(False) if bounds is None else F.col(col).between(_literal(bounds[0]), _literal(bounds[1]))
+    return cond | F.col(col).isNull() if keep_null else cond

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions import calendar_parts
 from tripmart.operators.keys import base_key, dense_keys
-from tripmart.operators.lookups import anti_join_new
+from tripmart.operators.lookups import anti_join_new, value_range, within
 from tripmart.operators.rows import first_by
 from tripmart.plans.staging import station_sightings
 
@@ -86,11 +86,17 @@ def dimension_delta(prepared: DataFrame, stored: dict[str, DataFrame | None]) ->
     cand_bike = category_values(prepared, "bike_type", "bike_type")
     cand_station = first_sightings(prepared)
 
-    def new_of(cand: DataFrame, table: str, col: str, right: str) -> DataFrame:
-        s = stored.get(table)
+    def new_of(cand: DataFrame, table: str, col: str, right: str, s: DataFrame | None = None) -> DataFrame:
+        s = stored.get(table) if s is None else s
         return cand if s is None else anti_join_new(cand, s, col, right, null_matches=table != "dim_station")
 
-    new_time = time_members(new_of(cand_time, "dim_time", "ts", "ts"), base_key(stored.get("dim_time"), "time_key"))
+    # The stored time dimension grows with the fact; only its rows inside the
+    # batch's time range (and the NULL member) can match, and that range is a
+    # filter the Parquet scan applies to skip files and row groups.
+    stored_times = stored.get("dim_time")
+    if stored_times is not None:
+        stored_times = stored_times.where(within("ts", value_range(prepared, ["start_ts", "end_ts"]), keep_null=True))
+    new_time = time_members(new_of(cand_time, "dim_time", "ts", "ts", stored_times), base_key(stored.get("dim_time"), "time_key"))
     new_rider = category_members(
         new_of(cand_rider, "dim_rider", "rider_type", "rider_type"), "rider_type", "rider_key", base_key(stored.get("dim_rider"), "rider_key")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.operators.lookups import lookup, lookup_large, null_member_key
+from tripmart.operators.lookups import lookup, lookup_large, null_member_key, value_range, within
 
 KEY_REASONS = [
     ("start_station_key", "start_station"),
@@ -50,7 +50,9 @@ def resolve_small_keys(prepared: DataFrame, dims: dict[str, DataFrame], null_mat
 def resolve_time_keys(df: DataFrame, dim_time: DataFrame, null_matches: bool = True) -> DataFrame:
     """Left lookups of the start and end time keys (lowest key for an instant stored twice)."""
     used = df.select(F.explode(F.array("start_ts", "end_ts")).alias("ts")).where(F.col("ts").isNotNull()).distinct()
-    relevant = dim_time.select("ts", "time_key").join(used, "ts", "left_semi")
+    # Only stored instants inside the batch's range can match; the range prunes the scan.
+    in_range = dim_time.where(within("ts", value_range(df, ["start_ts", "end_ts"])))
+    relevant = in_range.select("ts", "time_key").join(used, "ts", "left_semi")
     null_key = null_member_key(dim_time, "ts", "time_key") if null_matches else F.lit(None).cast("long")
     r = lookup_large(df, relevant, "start_ts", "ts", "time_key", "start_time_key", null_key)
     return lookup_large(r, relevant, "end_ts", "ts", "time_key", "end_time_key", null_key)

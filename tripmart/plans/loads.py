@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
-from tripmart.operators.lookups import skip_present
+from tripmart.operators.lookups import skip_present, value_range, within
 from tripmart.plans.dimensions import DimensionDelta, dimension_delta, extended
 from tripmart.plans.facts import Resolution, resolve
 from tripmart.plans.staging import prepare
@@ -60,7 +60,9 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
     if stored_fact is not None and stored_max_time_key is not None:
         old = (F.col("start_time_key") <= stored_max_time_key) & (F.col("end_time_key") <= stored_max_time_key)
         maybe = single.where(old).select(*keys).distinct()
-        hit = stored_fact.select(*keys).join(maybe, keys, "left_semi").distinct()
+        # Stored rows outside the candidates' start-key range cannot clash; the range prunes the scan.
+        span = value_range(maybe, ["start_time_key"])
+        hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
         clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
     pk_conflicts = clashes.distinct().select("ride_id", F.lit("primary_key").alias("reason"))
     quarantined = ride_conflicts.unionByName(pk_conflicts)
