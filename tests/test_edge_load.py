@@ -70,3 +70,16 @@ def test_reports(plan):
     assert q2 == [(8, "member", 2), (2, "member", 1), (8, "casual", 1), (9, "member", 1), (17, "casual", 1), (18, None, 1)]
     q3 = [tuple(r) for r in reports.bike_type_usage(plan.fact, dims["dim_bike"]).collect()]
     assert q3 == [("electric_bike", 4), ("classic_bike", 2), ("docked_bike", 1)]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        received = dt.datetime(2025, 4, 1)
+        raw = spark.createDataFrame([r + ("edge.csv", received) for r in EDGE], schemas.RAW_STAGING)
+        p = plan_in_memory(raw)
+        q1 = [tuple(r) for r in reports.peak_hour_station(p.fact, p.dims["dim_time"], p.dims["dim_station"]).collect()]
+        assert q1 == [(8, "Alpha", 2), (2, "Beta", 1), (8, "Beta", 1), (9, "Alpha", 1), (17, "Beta", 1), (18, "Alpha", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

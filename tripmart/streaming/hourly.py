@@ -25,6 +25,12 @@ def hour_start(ts: F.Column) -> F.Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def _as_instant(ntz: F.Column) -> F.Column:
+    """A zone-less time as the instant with the same UTC wall clock, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
 def hourly_station_counts(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
     horizon = allowed_lateness_hours + 1
     start = parse_timestamp_lenient("started_at")
@@ -34,16 +40,13 @@ def hourly_station_counts(stream: DataFrame, allowed_lateness_hours: int = 24) -
         "ride_id",
         "received_at",
     )
-    rows = rows.withColumn("deadline", (F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(horizon))).cast("timestamp"))
-    rows = rows.withWatermark("deadline", f"{horizon} hours")
+    rows = rows.withColumn("deadline_wall", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(horizon)))
+    rows = rows.withColumn("deadline", _as_instant(F.col("deadline_wall"))).withWatermark("deadline", f"{horizon} hours")
     # One predicate that names the event time, so it stays above the watermark.
     counted = F.when(
-        F.col("station_code").isNotNull() & (F.col("received_at").cast("timestamp") <= F.col("deadline")), F.lit(True)
+        F.col("deadline").isNotNull() & F.col("station_code").isNotNull() & (F.col("received_at") <= F.col("deadline_wall")),
+        F.lit(True),
     ).otherwise(F.lit(False))
     rides = rows.where(counted).dropDuplicates(["deadline", "station_code", "ride_id"])
-    counts = rides.groupBy("deadline", "station_code").agg(F.count(F.lit(1)).alias("rides"))
-    return counts.select(
-        (F.col("deadline").cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(horizon))).alias("window_start"),
-        "station_code",
-        "rides",
-    )
+    counts = rides.groupBy("deadline", "window_start", "station_code").agg(F.count(F.lit(1)).alias("rides"))
+    return counts.select("window_start", "station_code", "rides")
