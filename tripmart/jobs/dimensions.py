@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.common import staged, stored, warehouse_with_prior
+from tripmart.jobs.sql_common import (
+    COMPLETE_SIGHTINGS,
+    DISTINCT_INSTANTS,
+    FIRST_SIGHTINGS,
+    FRESH_BIKES,
+    FRESH_RIDERS,
+    FRESH_TIMES,
+    PREPARED_TRIPS,
+    calendar_parts_sql,
+    incremental_ctes,
+)
 from tripmart.operators.keys import base_key, dense_keys
 from tripmart.operators.lookups import anti_join_new
 from tripmart.plans import variants
@@ -20,17 +31,6 @@ from tripmart.plans.dimensions import (
 from tripmart.plans.loads import BatchLoad
 from tripmart.plans.staging import prepare, station_sightings
 from tripmart.sources.tables import Warehouse
-from tripmart.jobs.sql_common import (
-    COMPLETE_SIGHTINGS,
-    DISTINCT_INSTANTS,
-    FIRST_SIGHTINGS,
-    FRESH_BIKES,
-    FRESH_RIDERS,
-    FRESH_TIMES,
-    PREPARED_TRIPS,
-    calendar_parts_sql,
-    incremental_ctes,
-)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
