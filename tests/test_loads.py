@@ -82,3 +82,27 @@ def test_time_lookup_uses_lowest_key(loaded, spark, small_dir):
     fact = written["fact_trip"]
     used = fact.select(F.col("start_time_key").alias("time_key")).join(times, "time_key")
     assert used.join(lowest, "ts").where("time_key <> low").count() == 0
+
+
+def test_batch_sequence_loads_each_ride_once_and_resumes(spark, small_dir):
+    from tripmart.plans.loads import load_in_order
+
+    wh = Warehouse.scratch(spark)
+    wh.create_star()
+    wh.import_tables(prior_star(spark, small_dir))
+    raw = read_parquet_table(spark, small_dir, "trip_records")
+    added = load_in_order(wh, raw).collect()
+    ids = [r.ride_id for r in added]
+    assert len(ids) == len(set(ids))
+    prior_ids = {r.ride_id for r in prior_star(spark, small_dir)["fact_trip"].select("ride_id").collect()}
+    assert not prior_ids & set(ids)
+    fact = wh.read("fact_trip")
+    assert fact.count() == len(prior_star(spark, small_dir)["fact_trip"].collect()) + len(ids)
+    for table, (_, key) in schemas.STAR.items():
+        if key:
+            df = wh.read(table)
+            assert df.count() == df.select(key).distinct().count()
+    # Batches are recorded, so running again finds nothing left to load.
+    again = load_in_order(wh, raw).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, added))
+    assert wh.read("fact_trip").count() == fact.count()
