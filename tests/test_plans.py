@@ -28,3 +28,15 @@ def test_report_scan_prunes_columns(spark, small_dir):
 def test_ride_lookup_pushes_filter(spark, small_dir):
     text = plan_text(staging.staging_ride_lookup(spark, small_dir, "X"))
     assert "PushedFilters: [IsNotNull(ride_id), EqualTo(ride_id,X)]" in text
+
+
+def test_stored_time_reads_are_bounded_to_the_batch(spark, small_dir):
+    from tripmart.operators.lookups import value_range, within
+    from tripmart.plans.staging import prepare
+    from tripmart.sources.tables import read_parquet_table
+
+    batch = prepare(read_parquet_table(spark, small_dir, "trip_records"))
+    times = read_parquet_table(spark, small_dir, "prior_times")
+    bounded = times.where(within("ts", value_range(batch, ["start_ts", "end_ts"]), keep_null=True))
+    text = plan_text(bounded)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts," in text
