@@ -52,6 +52,7 @@ def split_words(text: str) -> list[str]:
 
 
 NEVER = 1 << 40
+SPLIT_TEXTS = 200
 
 
 def byte_characters() -> dict[str, int]:
@@ -83,6 +84,7 @@ class Vocabulary:
         self._encoder: Encoder | None = None
 
         self.ids = {t: i for t, i in self.ids.items() if self.can_be_made(i)}
+        self.edges = {}, {}  # filled for all tokens by now; tasks need those of their own words
 
     def edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
         """The pieces at a token's end (side 1) or start (side 0), with the ranks at which each is made and used up."""
@@ -124,7 +126,7 @@ class Vocabulary:
 class Encoder:
     """Encodes words, keeping those already seen up to a bound on memory."""
 
-    def __init__(self, vocabulary: Vocabulary, keep_words: int = 800_000):
+    def __init__(self, vocabulary: Vocabulary, keep_words: int = 300_000):
         self.v, self.keep_words = vocabulary, keep_words
         self.seen: dict[str, bytes] = {}
         self.side_by_side: dict[tuple[int, int], bool] = {}
@@ -174,8 +176,9 @@ class Encoder:
         """Token ids per text."""
         words = [self.words(t) for t in texts]
         needed = set().union(*words)
-        if len(self.seen) + len(needed) > self.keep_words:
+        if len(self.seen) > self.keep_words:
             self.seen.clear()
+        if len(self.side_by_side) > self.keep_words:
             self.side_by_side.clear()
         # No word that the pattern yields equals a special token's string.
         self.seen |= {s: self.packed[i] for s, i in self.v.special.items()}
@@ -196,7 +199,9 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared.value.encoder()
         for batch in batches:
-            yield pd.Series(encoder.encode_texts(batch.tolist()), dtype=object)
+            # A text's words take many times its memory, so few texts are split at once.
+            parts = (batch.iloc[i : i + SPLIT_TEXTS].tolist() for i in range(0, len(batch), SPLIT_TEXTS))
+            yield pd.Series([ids for part in parts for ids in encoder.encode_texts(part)], dtype=object)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
