@@ -5,8 +5,12 @@ import io
 import os
 import tempfile
 
+import pytest
+
 from tripmart import schemas
+from tripmart.plans.ingest import ingest_folder
 from tripmart.sources import csv as trip_csv
+from tripmart.sources.tables import Warehouse
 
 HEADER = ",".join(schemas.TRIP_COLUMNS)
 # Made-up trip lines for the test, with the dirt real files carry.
@@ -36,7 +40,7 @@ def test_lines_and_reasons(spark):
     lines = trip_csv.read_lines(spark, folder)
     got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
     assert got[("a.csv", 2)] == LINES[1]
-    assert got[("b.csv", 3)] == LINES[2].rstrip("\r")
+    assert got[("b.csv", 3)] == LINES[2]
     assert len([k for k in got if k[0] == "a.csv"]) == len(LINES)
     reasons = {(r.file_name, r.line_no): r.reason for r in trip_csv.malformed(lines).collect()}
     assert reasons == {
@@ -58,3 +62,56 @@ def test_strings_match_python_csv(spark):
     typed = {r.ride_id: r for r in trip_csv.scan_typed(trip_csv.read_lines(spark, folder)).collect()}
     assert typed["A1"].start_station_id == "4722.10" and typed["A1"].start_lat == 40697237.0
     assert typed["A2"].end_lat is None and typed["A6"].start_lat is None
+
+
+def test_odd_fields(spark):
+    folder = tempfile.mkdtemp(prefix="trip-csv-")
+    rest = ",2025-01-01 07:00:00,2025-01-01 07:05:00,%s,3000.01,Mill Rd,3000.02,40.1,-73.2,40.2,-73.3,member"
+    long = "x" * 100_000
+    names = ['ab"c"d', f'"{long}"', '"' + '""' * 50_000 + '"', "left\rright"]
+    write_file(folder, "a.csv", [HEADER, "," + (rest % "Pier")[1:].replace("2025", "t,2025", 1), *(f"B{i},t{rest % n}" for i, n in enumerate(names))])
+    lines = trip_csv.read_lines(spark, folder)
+    got = {r.ride_id: r.start_station_name for r in trip_csv.scan_strings(lines).collect()}
+    assert got == {None: "Pier", "B0": 'ab"c"d', "B1": long, "B2": '"' * 50_000, "B3": "left\rright"}
+    assert [r.reason for r in trip_csv.malformed(lines).collect()] == ["header"]
+
+
+def test_numbers_over_many_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="trip-csv-")
+    write_file(folder, "a.csv", [f"line {i}" for i in range(1, 3001)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = trip_csv.read_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 1
+        assert all(r.line == f"line {r.line_no}" for r in lines.collect()) and lines.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("appends", [0, 1, 2])
+def test_a_run_stopped_between_appends_is_finished_by_the_next(spark, appends, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="trip-csv-")
+    write_file(folder, "a.csv", LINES)
+    write_file(folder, "b.csv", [HEADER] + LINES[1:3])
+    tables = ["stg_csv_trips", "stg_csv_quarantine", "stg_csv_files"]
+    whole, stopped = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    ingest_folder(whole, folder)
+
+    done = []
+    append = Warehouse.append
+
+    def failing(self, table, df):
+        if len(done) == appends:
+            raise InterruptedError
+        done.append(table)
+        append(self, table, df)
+
+    monkeypatch.setattr(Warehouse, "append", failing)
+    with pytest.raises(InterruptedError):
+        ingest_folder(stopped, folder)
+    monkeypatch.undo()
+    ingest_folder(stopped, folder)
+    assert ingest_folder(stopped, folder).files == 0
+    for t in tables:
+        assert sorted(map(str, stopped.read(t).collect())) == sorted(map(str, whole.read(t).collect()))

@@ -1,9 +1,10 @@
 """Restartable ingest of a folder of trip CSV files into staging.
 
 Usable lines are appended to the CSV staging table, unusable ones to a
-quarantine table with the reason, and each loaded file is recorded. A file
-counts as loaded once it is recorded or any of its lines is stored, so a run
-stopped anywhere is finished by running again, and nothing is loaded twice.
+quarantine table with the reason, and each file is recorded last. Only a
+recorded file counts as loaded. A run stopped anywhere is finished by running
+again: lines that it stored are recognised by file name and line number, so
+nothing is lost or loaded twice.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
+from tripmart.operators.lookups import value_range, within
 from tripmart.sources import csv
 from tripmart.sources.tables import Warehouse
 
@@ -48,43 +50,38 @@ def ensure_tables(wh: Warehouse) -> None:
     wh.create("stg_csv_files", CSV_FILES)
 
 
+def _append_missing(wh: Warehouse, table: str, rows: DataFrame, files: tuple | None) -> None:
+    """Append the lines that a stopped run has not stored; ``files`` bounds the stored rows to compare."""
+    stored = wh.read(table, ["file_name", "line_no"]).where(within("file_name", files))
+    wh.append(table, rows.join(stored, ["file_name", "line_no"], "left_anti").select(*rows.columns))
+
+
 def ingest_lines(wh: Warehouse, lines: DataFrame) -> IngestCounts:
     """Append usable lines to staging and the rest to quarantine; record each file."""
     ensure_tables(wh)
-    classified = csv.classify(lines).checkpoint(eager=True)
-    usable = csv.usable_rows(classified.select("file_name", "line_no", "line"))
-    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    classified = csv.classify(lines).checkpoint()
     per_file = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("lines_appended"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("lines_quarantined"),
-    )
+    ).checkpoint()
     totals = per_file.agg(F.count(F.lit(1)), F.sum("lines_read"), F.sum("lines_appended"), F.sum("lines_quarantined")).first()
-    wh.append("stg_csv_trips", usable.select(*CSV_STAGING.fieldNames()))
-    wh.append("stg_csv_quarantine", bad)
+    files = value_range(per_file, ["file_name"])
+    _append_missing(wh, "stg_csv_trips", csv.usable_rows(classified).select(*CSV_STAGING.fieldNames()), files)
+    _append_missing(wh, "stg_csv_quarantine", classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"), files)
     wh.append("stg_csv_files", per_file.select(*CSV_FILES.fieldNames()))
     return IngestCounts(*(int(v or 0) for v in totals))
 
 
-def loaded_files(wh: Warehouse) -> DataFrame:
-    """Names of files already loaded: recorded, or with lines stored by an interrupted run."""
-    names = [wh.read(t, ["file_name"]) for t in ("stg_csv_files", "stg_csv_trips", "stg_csv_quarantine")]
-    return names[0].unionByName(names[1]).unionByName(names[2]).distinct()
-
-
-def ingest_folder(wh: Warehouse, folder: str, max_files: int | None = None) -> IngestCounts:
-    """Load the files under ``folder`` that are not loaded yet, oldest name first.
+def ingest_folder(wh: Warehouse, folder: str) -> IngestCounts:
+    """Load the files under ``folder`` that are not recorded yet.
 
-    ``max_files`` caps how many files one run takes; the rest wait for the
-    next run. The list of file paths is collected to the driver, which
-    lists them anyway to plan the scan.
+    The list of file paths is collected to the driver, which lists them anyway
+    to plan the scan.
     """
     ensure_tables(wh)
-    spark = wh.spark
-    pending = csv.list_files(spark, folder).join(loaded_files(wh), "file_name", "left_anti").orderBy("file_name")
-    if max_files is not None:
-        pending = pending.limit(max_files)
+    pending = csv.list_files(wh.spark, folder).join(wh.read("stg_csv_files", ["file_name"]), "file_name", "left_anti")
     paths = [r["path"] for r in pending.select("path").collect()]
     if not paths:
         return IngestCounts(0, 0, 0, 0)
-    return ingest_lines(wh, csv.read_lines(spark, paths, base_path=folder))
+    return ingest_lines(wh, csv.read_lines(wh.spark, paths, base_path=folder))

@@ -10,7 +10,8 @@ and the rest go to a quarantine table with the reason.
 Line numbers are exact without reading a file in one task: each file block's
 lines are counted, running totals of the counts per file give each block's
 first line number, and a line's position inside its block comes from the
-scan order.
+scan order. The scanned lines are written once to the checkpoint folder, so
+counting and numbering see the same blocks.
 """
 
 from __future__ import annotations
@@ -26,13 +27,11 @@ HEADER = ",".join(schemas.TRIP_COLUMNS)
 # Field text that stands for a missing value (unquoted only).
 NULL_TOKENS = ["", "NA", "NULL"]
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'[^,"]*'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-# A line whose quotes all close: fields separated by commas, each either
-# fully quoted (inner quotes doubled) or free of quotes.
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*$"
-_FIELD_FIND = f"(?:^|,)({_QUOTED}|{_PLAIN})"
+# A field: text without quotes or commas, and quoted parts in any order. With a comma put before the line, every
+# field starts with one. The quantifiers never give back what they took, so long fields need no deep recursion.
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+WELL_FORMED = f"^(?:,{_FIELD})*+$"
+_FIELD_FIND = f",({_FIELD})"
 NUMERIC = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 REASONS = ["blank", "header", "quote", "field_count", "number"]
@@ -47,7 +46,7 @@ def read_lines(spark: SparkSession, path: str | list[str], base_path: str | None
     ``line_no`` counts from 1 within each file.
     """
     reader = spark.read.option("basePath", base_path) if base_path else spark.read
-    scan = reader.text(path)
+    scan = reader.option("lineSep", "\n").text(path)
     name = F.col("file_name") if "file_name" in scan.columns else F.col("_metadata.file_name")
     raw = scan.select(
         name.alias("file_name"),
@@ -55,7 +54,7 @@ def read_lines(spark: SparkSession, path: str | list[str], base_path: str | None
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mid"),
         F.col("value").alias("line"),
-    )
+    ).checkpoint()
     blocks = raw.groupBy("__path", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
@@ -72,7 +71,7 @@ def _clean(line: Column) -> Column:
 
 def _unquote(field: str) -> str:
     return (
-        f"CASE WHEN startswith({field}, '\"') "
+        f"CASE WHEN startswith({field}, '\"') AND endswith({field}, '\"') "
         f"THEN replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"') "
         f"WHEN {field} IN ({', '.join(repr(t) for t in NULL_TOKENS)}) THEN NULL ELSE {field} END"
     )
@@ -81,7 +80,7 @@ def _unquote(field: str) -> str:
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (unquoted text, NULL for null tokens) and ``reason`` (NULL for a usable line)."""
     clean = _clean(F.col("line"))
-    fields = F.regexp_extract_all(clean, F.lit(_FIELD_FIND), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_FIELD_FIND), 1)
     out = lines.withColumns({"__clean": clean, "__raw_fields": fields})
     out = out.withColumn("fields", F.expr(f"transform(__raw_fields, x -> {_unquote('x')})"))
     coords = [F.col("fields")[schemas.TRIP_COLUMNS.index(c)] for c in schemas.COORDINATE_COLUMNS]
@@ -92,7 +91,7 @@ def classify(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("__clean") == "", F.lit("blank"))
         .when((F.col("__clean") == HEADER) | (F.col("line_no") == 1), F.lit("header"))
-        .when(~F.col("__clean").rlike(WELL_FORMED), F.lit("quote"))
+        .when(~F.concat(F.lit(","), "__clean").rlike(WELL_FORMED), F.lit("quote"))
         .when(F.size("__raw_fields") != len(schemas.TRIP_COLUMNS), F.lit("field_count"))
         .when(bad_number, F.lit("number"))
     )
@@ -131,9 +130,9 @@ def malformed(lines: DataFrame) -> DataFrame:
     return classify(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def usable_rows(lines: DataFrame) -> DataFrame:
+def usable_rows(classified: DataFrame) -> DataFrame:
     """Usable data lines as staging rows: times as text, coordinates as doubles, plus file and line."""
-    rows = classify(lines).where(F.col("reason").isNull())
+    rows = classified.where(F.col("reason").isNull())
     cols = []
     for c, v in zip(schemas.TRIP_COLUMNS, _columns(F.col("fields"), typed=False)):
         cols.append(v.try_cast("double").alias(c) if c in schemas.COORDINATE_COLUMNS else v)
