@@ -10,6 +10,7 @@ from tripmart.jobs.common import empty_warehouse, staged, stored, warehouse_with
 from tripmart.jobs.sql_common import FIRST_SIGHTINGS, FRESH_LOAD_ROWS, after_load, incremental_ctes, top10_sql
 from tripmart.plans import reports
 from tripmart.plans.loads import DIMENSIONS, BatchLoad, plan_in_memory
+from tripmart.sources.tables import DROP_ORDER, PRIOR_STAR, Warehouse
 
 
 def entry_peak_hour_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,18 @@ def bike_type_usage_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.bike_type_usage(star["fact_trip"], star["dim_bike"])
 
 
+def drop_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the given tables as a warehouse, tear it down, and report what each table held."""
+    wh = Warehouse.scratch(spark)
+    wh.import_tables({**stored(spark, folder), "stg_trips": staged(spark, folder)})
+    wh.create_star()
+    given = PRIOR_STAR | {"stg_trips": "trip_records"}
+    held = [(given[t], n, wh.read(t).count(), t) for n, t in enumerate(DROP_ORDER, 1)]
+    wh.drop_star()
+    rows = [(name, n, count, wh.exists(table)) for name, n, count, table in held]
+    return spark.createDataFrame(rows, "table_name string, drop_order int, rows_dropped long, remains boolean")
+
+
 def peak_hour_station(spark: SparkSession, folder: str) -> DataFrame:
     star = stored(spark, folder)
     return reports.peak_hour_station(star["fact_trip"], star["dim_time"], star["dim_station"])

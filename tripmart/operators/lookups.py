@@ -1,9 +1,9 @@
 """Key lookups: swap business values for surrogate keys, and membership tests.
 
-Small dimensions are left to the planner: Spark broadcasts them when their
-measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back
-to a shuffle join otherwise, and adaptive execution re-checks the size at run
-time. No lookup forces a broadcast of data that grows with the input.
+A dimension's distinct values are stored first and counted. Up to
+``BROADCAST_ROWS`` of them are broadcast, so rows are looked up where they are:
+a batch is not shuffled on a handful of values, nor do its NULLs meet in one
+task. Larger dimensions are left to the planner and adaptive execution.
 """
 
 from __future__ import annotations
@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_ROWS = 50_000
+
+
+def broadcast_if_small(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store narrow lookup rows, and mark them for broadcast if there are few."""
+    stored = keys.checkpoint()
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
+
+
 def lowest_key(dim: DataFrame, value: str, key: str) -> DataFrame:
     """One row per business value with its lowest key (a value stored twice uses the first)."""
     return dim.groupBy(value).agg(F.min(key).alias(key))
@@ -36,7 +45,7 @@ def lookup(
     ``left`` (unmatched rows get NULL) or ``inner`` (unmatched rows drop out).
     """
     tmp = f"__{out}_value"
-    keys = lowest_key(dim, right_on, key).select(F.col(right_on).alias(tmp), F.col(key).alias(out))
+    keys = broadcast_if_small(lowest_key(dim, right_on, key).select(F.col(right_on).alias(tmp), F.col(key).alias(out)))
     cond = F.col(left_on).eqNullSafe(F.col(tmp)) if null_matches else F.col(left_on) == F.col(tmp)
     return df.join(keys, cond, how).drop(tmp)
 

@@ -44,7 +44,9 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
 
     ``candidates`` are distinct rows over ride id, the six keys and business
     values. A ride id with two different rows is quarantined as ``ride_id``.
-    Of the rest, a row whose six keys another new ride also has, or a stored
+    A fresh load has no stored fact to protect and holds back nothing else:
+    different rides may share all keys, as rides without times often do.
+    Onto a stored fact, of the rest a row whose six keys another new ride also has, or a stored
     fact row has, is quarantined as ``primary_key``. Only rows whose two time
     keys both existed before this batch can clash with a stored row, so only
     those are compared with the stored fact (a semi join whose build side is
@@ -55,15 +57,16 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
     ride_conflicts = per_ride.where(F.col("versions") > 1).select("ride_id", F.lit("ride_id").alias("reason"))
     single = candidates.join(ride_conflicts.select("ride_id"), "ride_id", "left_anti")
 
+    if stored_fact is None or stored_max_time_key is None:
+        return Quarantine(clean=single, quarantined=ride_conflicts)
     shared = single.groupBy(*keys).agg(F.countDistinct("ride_id").alias("rides")).where(F.col("rides") > 1).drop("rides")
     clashes = single.join(shared, keys, "left_semi").select("ride_id")
-    if stored_fact is not None and stored_max_time_key is not None:
-        old = (F.col("start_time_key") <= stored_max_time_key) & (F.col("end_time_key") <= stored_max_time_key)
-        maybe = single.where(old).select(*keys).distinct()
-        # Stored rows outside the candidates' start-key range cannot clash; the range prunes the scan.
-        span = value_range(maybe, ["start_time_key"])
-        hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
-        clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
+    old = (F.col("start_time_key") <= stored_max_time_key) & (F.col("end_time_key") <= stored_max_time_key)
+    maybe = single.where(old).select(*keys).distinct()
+    # Stored rows outside the candidates' start-key range cannot clash; the range prunes the scan.
+    span = value_range(maybe, ["start_time_key"])
+    hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
+    clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
     pk_conflicts = clashes.distinct().select("ride_id", F.lit("primary_key").alias("reason"))
     quarantined = ride_conflicts.unionByName(pk_conflicts)
     clean = single.join(pk_conflicts.select("ride_id"), "ride_id", "left_anti")
@@ -158,11 +161,15 @@ def plan_in_memory(raw: DataFrame, stored: dict[str, DataFrame] | None = None, n
 
 @dataclass
 class BatchLoad:
-    """A staged batch loaded onto the star stored in a :class:`Warehouse`."""
+    """A staged batch loaded onto the star stored in a :class:`Warehouse`.
+
+    With a ``batch`` name, the rides that it adds are also listed in ``load_batch_facts``.
+    """
 
     warehouse: Warehouse
     raw: DataFrame
     normalize: bool = True
+    batch: str | None = None
     appended: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -194,16 +201,23 @@ class BatchLoad:
         return plan_fact(self.prepared, dims, stored_fact, self.delta)
 
     def append_fact(self, plan: BatchPlan) -> dict[str, DataFrame]:
-        """Append fact rows, rejects and quarantined ride ids; returns what was written."""
+        """Append rejects, quarantined ride ids and fact rows; returns what was written.
+
+        The fact comes last: a rerun skips rides that the fact holds, so
+        whatever else a load says about them must be stored by then.
+        """
         wh = self.warehouse
         written = {
             "fact_trip": plan.quarantine.clean.checkpoint(eager=True),
             "fact_rejects": plan.rejects.subtract(wh.read("fact_rejects")).checkpoint(eager=True),
             "fact_quarantine": plan.quarantine.quarantined.subtract(wh.read("fact_quarantine")).checkpoint(eager=True),
         }
-        wh.append_if_any("fact_trip", written["fact_trip"].select("ride_id", *schemas.FACT_KEYS))
         wh.append_if_any("fact_rejects", written["fact_rejects"])
         wh.append_if_any("fact_quarantine", written["fact_quarantine"])
+        if self.batch is not None:
+            added = written["fact_trip"].select("ride_id", F.lit(self.batch).alias("batch"), *schemas.FACT_KEYS)
+            wh.append_if_any("load_batch_facts", skip_present(added, wh.read("load_batch_facts"), "ride_id"))
+        wh.append_if_any("fact_trip", written["fact_trip"].select("ride_id", *schemas.FACT_KEYS))
         return written
 
     def run(self) -> tuple[BatchPlan, dict[str, DataFrame]]:
@@ -223,15 +237,16 @@ def load_in_order(warehouse: Warehouse, raw: DataFrame, batch_col: str = "source
     batch added, with the batch name.
     """
     warehouse.create("load_batches", _BATCH_LOG)
+    warehouse.create("load_batch_facts", _BATCH_FACTS)
     done = warehouse.read("load_batches", ["batch"]).withColumnRenamed("batch", batch_col)
     names = [r[0] for r in raw.select(batch_col).distinct().join(done, batch_col, "left_anti").orderBy(batch_col).collect()]
     for name in names:
-        load = BatchLoad(warehouse, raw.where(F.col(batch_col) == F.lit(name)))
-        _, written = load.run()
-        added = written["fact_trip"].select("ride_id", F.lit(name).alias("batch"), *schemas.FACT_KEYS)
-        warehouse.append("load_batch_facts", added)
+        BatchLoad(warehouse, raw.where(F.col(batch_col) == F.lit(name)), batch=name).run()
         warehouse.append("load_batches", warehouse.spark.createDataFrame([(name,)], _BATCH_LOG))
     return warehouse.read("load_batch_facts").withColumnRenamed("batch", batch_col)
 
 
 _BATCH_LOG = T.StructType([T.StructField("batch", T.StringType())])
+_BATCH_FACTS = T.StructType(
+    [T.StructField("ride_id", T.StringType()), T.StructField("batch", T.StringType())] + [T.StructField(k, T.LongType()) for k in schemas.FACT_KEYS]
+)

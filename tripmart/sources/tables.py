@@ -120,8 +120,8 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
 
     def drop_star(self) -> None:
-        """Drop the fact first, then the dimensions, then staging."""
-        self.drop(["fact_trip", "dim_time", "dim_rider", "dim_bike", "dim_station", "stg_trips"])
+        """Drop the fact first, then the dimensions and staging, then the loads' side tables."""
+        self.drop([*DROP_ORDER, "fact_rejects", "fact_quarantine"])
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Store existing tables (for example an earlier load's star) in this warehouse."""
@@ -129,6 +129,8 @@ class Warehouse:
             self.append(name, df)
 
 
+DROP_ORDER = ["fact_trip", "dim_time", "dim_bike", "dim_rider", "dim_station", "stg_trips"]
+
 PRIOR_STAR = {
     "fact_trip": "prior_trips",
     "dim_time": "prior_times",

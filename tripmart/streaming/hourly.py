@@ -1,52 +1,65 @@
 """Rides per start hour and start station, counted as rows arrive.
 
-A row counts if it arrives at most ``allowed_lateness`` after its hour ends.
-The count of a window is final once no row that could still count can
-arrive, so windows are emitted exactly once, in append mode.
-
-The event time is the window's deadline (hour end plus allowed lateness).
-Every counted row arrived between its hour's start and its deadline, so a
-deadline is at most ``hour + allowed_lateness`` after the row's arrival;
-with the watermark that far behind the largest deadline seen, rows arriving
-later all have later deadlines, and a window behind the watermark is final.
-Distinct ride ids are counted by dropping repeats per (window, station,
-ride) first; both stateful steps discard state behind the watermark.
+A row counts if it arrives at most ``allowed_lateness_hours`` after its hour
+ends, judged by its own arrival time. No other row has a say: a start time far
+in the future, as a typing error may leave it, opens a window of its own and
+closes none.
+
+Counted rides are kept in a table, each once per window and station. A batch
+replayed after a restart finds its rides there and adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import parse_timestamp_lenient
+from tripmart.operators.lookups import value_range, within
+from tripmart.sources.tables import Warehouse
+
+HOURLY_RIDES = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("station_code", T.StringType()),
+        T.StructField("ride_id", T.StringType()),
+    ]
+)
 
 
 def hour_start(ts: F.Column) -> F.Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _as_instant(ntz: F.Column) -> F.Column:
-    """A zone-less time as the instant with the same UTC wall clock, whatever the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+def count_arrivals(wh: Warehouse, batch: DataFrame, allowed_lateness_hours: int = 24) -> None:
+    """Store the rides of one micro-batch that count and are not stored yet."""
+    wh.create("hourly_rides", HOURLY_RIDES)
+    window = hour_start(parse_timestamp_lenient("started_at"))
+    deadline = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(allowed_lateness_hours + 1))
+    rides = (
+        batch.select(window.alias("window_start"), F.col("start_station_id").alias("station_code"), "ride_id", "received_at")
+        .where((F.col("received_at") <= deadline) & F.col("station_code").isNotNull())
+        .select(*HOURLY_RIDES.fieldNames())
+        .distinct()
+        .checkpoint()
+    )
+    # Only windows that the batch touches can hold its rides already; their range prunes the scan.
+    stored = wh.read("hourly_rides").where(within("window_start", value_range(rides, ["window_start"])))
+    wh.append_if_any("hourly_rides", rides.join(stored, HOURLY_RIDES.fieldNames(), "left_anti"))
+
+
+def hourly_station_counts(wh: Warehouse) -> DataFrame:
+    """``window_start``, ``station_code`` and ``rides`` of every window with a counted ride."""
+    return wh.read("hourly_rides").groupBy("window_start", "station_code").agg(F.count(F.lit(1)).alias("rides"))
 
 
-def hourly_station_counts(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
-    horizon = allowed_lateness_hours + 1
-    start = parse_timestamp_lenient("started_at")
-    rows = stream.select(
-        hour_start(start).alias("window_start"),
-        F.col("start_station_id").alias("station_code"),
-        "ride_id",
-        "received_at",
+def start_hourly_counts(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Count what has arrived, batch by batch, and stop."""
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, _: count_arrivals(wh, df))
+        .trigger(availableNow=True)
+        .start()
     )
-    rows = rows.withColumn("deadline_wall", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(horizon)))
-    rows = rows.withColumn("deadline", _as_instant(F.col("deadline_wall"))).withWatermark("deadline", f"{horizon} hours")
-    # One predicate that names the event time, so it stays above the watermark.
-    counted = F.when(
-        F.col("deadline").isNotNull() & F.col("station_code").isNotNull() & (F.col("received_at") <= F.col("deadline_wall")),
-        F.lit(True),
-    ).otherwise(F.lit(False))
-    rides = rows.where(counted).dropDuplicates(["deadline", "station_code", "ride_id"])
-    counts = rides.groupBy("deadline", "window_start", "station_code").agg(F.count(F.lit(1)).alias("rides"))
-    return counts.select("window_start", "station_code", "rides")

@@ -6,7 +6,9 @@ takes its earliest-received complete sighting; a ride loads only if both its
 stations are stored or were sighted completely no later than the ride's own
 row arrived. Dimension members are appended before the fact rows that use
 them, and every append anti-joins against what is stored, so a replayed
-batch after a restart adds nothing.
+batch after a restart adds nothing. When a new station was first sighted is
+stored before the station itself, so a replayed batch judges its rides as the
+first try did.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tripmart.plans.facts import resolve
 from tripmart.plans.staging import prepare, station_sightings
 from tripmart.sources.tables import Warehouse
 
+SIGHTED = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("sighted_at", T.TimestampNTZType())])
 SEEN = T.StructType([T.StructField("ride_id", T.StringType())])
 LOADED = T.StructType(
     [
@@ -50,6 +53,7 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.create_star()
     wh.create("stream_seen_rides", SEEN)
     wh.create("stream_loaded", LOADED)
+    wh.create("stream_stations", SIGHTED)
     prepared = prepare(batch).checkpoint(eager=True)
 
     seen = wh.read("stream_seen_rides").unionByName(wh.read("fact_trip", ["ride_id"]))
@@ -65,10 +69,12 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
     for t in ("dim_time", "dim_rider", "dim_bike"):
         wh.append_if_any(t, delta.new[t])
     keyed = station_members(new_codes.drop("received_at"), base_key(stations, "station_key")).checkpoint(eager=True)
+    sighted = new_codes.select("station_code", F.col("received_at").alias("sighted_at"))
+    wh.append_if_any("stream_stations", anti_join_new(sighted, wh.read("stream_stations"), "station_code", null_matches=False))
     wh.append_if_any("dim_station", keyed)
 
     # A ride whose new station was first sighted after the ride arrived is rejected.
-    when_seen = new_codes.select("station_code", F.col("received_at").alias("sighted_at"))
+    when_seen = wh.read("stream_stations")
     s = when_seen.select(F.col("station_code").alias("start_station_id"), F.col("sighted_at").alias("start_sighted"))
     e = when_seen.select(F.col("station_code").alias("end_station_id"), F.col("sighted_at").alias("end_sighted"))
     checked = firsts.join(s, "start_station_id", "left").join(e, "end_station_id", "left")
