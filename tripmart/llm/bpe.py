@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import in_small_batches
+
 # White space as Unicode defines it; pattern engines differ on the control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -126,7 +128,7 @@ class Vocabulary:
 class Encoder:
     """Encodes words, keeping those already seen up to a bound on memory."""
 
-    def __init__(self, vocabulary: Vocabulary, keep_words: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, keep_words: int = 150_000):
         self.v, self.keep_words = vocabulary, keep_words
         self.seen: dict[str, bytes] = {}
         self.side_by_side: dict[tuple[int, int], bool] = {}
@@ -203,7 +205,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
             parts = (batch.iloc[i : i + SPLIT_TEXTS].tolist() for i in range(0, len(batch), SPLIT_TEXTS))
             yield pd.Series([ids for part in parts for ids in encoder.encode_texts(part)], dtype=object)
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    return in_small_batches(docs).withColumn(ids, encode(F.col(text)))
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -219,4 +221,4 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str
         for batch in batches:
             yield pd.Series([b"".join([get(i, b"") for i in ([] if x is None else x.tolist())]).decode(errors="replace") for x in batch], dtype=object)
 
-    return encoded.withColumn(text, decode(F.col(ids)))
+    return in_small_batches(encoded).withColumn(text, decode(F.col(ids)))

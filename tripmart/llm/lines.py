@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.rows import ROW, row_key
+from tripmart.llm.rows import ROW, in_small_batches, row_key
 from tripmart.operators.keys import dense_keys
 
 MIN_WORDS = 25
@@ -65,7 +65,7 @@ def numbered_lines(docs: DataFrame, row_id: str, text: str, min_words: int) -> D
                     [ROW, "at", "hash_1", "hash_2", "run_from", "run_to"],
                 )
 
-    keyed = docs.select(row_key(row_id, text), F.col(text))
+    keyed = in_small_batches(docs).select(row_key(row_id, text), F.col(text))
     kind = keyed.schema[ROW].dataType.simpleString()
     return keyed.mapInArrow(split, f"{ROW} {kind}, at int, hash_1 long, hash_2 long, run_from int, run_to int")
 

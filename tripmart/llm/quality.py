@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.llm.rows import in_small_batches
+
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -94,7 +96,7 @@ def quality_ledger(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     a measurement. Null and empty texts have zero words and fail ``few_words``.
     """
     kept = keep if keep is not None else [row_id]
-    measured = docs.select(*(F.col(f"`{c}`") for c in kept), measure(F.col(text)).alias("_measured")).select(*(F.col(f"`{c}`") for c in kept), "_measured.*")
+    measured = in_small_batches(docs).select(*(F.col(f"`{c}`") for c in kept), measure(F.col(text)).alias("_measured")).select(*(F.col(f"`{c}`") for c in kept), "_measured.*")
     bits = F.lit(0).cast("long")
     for name, fails in RULES.items():
         bits = bits.bitwiseOR(F.when(F.expr(fails), F.lit(rule_bits([name]))).otherwise(F.lit(0)).cast("long"))

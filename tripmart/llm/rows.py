@@ -21,3 +21,18 @@ def row_key(row_id: str, text: str) -> Column:
 def small(table: DataFrame, rows: int = 100_000) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most so many; larger ones are joined as the planner sees fit."""
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+TEXTS_PER_BATCH = 500
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, with at most ``TEXTS_PER_BATCH`` of them sent to Python at once from now on.
+
+    Spark's own bound of 10,000 rows suits narrow rows; so many long texts would
+    fill a task's memory several times over. A smaller bound of the session stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return docs

@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import in_small_batches
+
 CANDIDATE = re.compile(r"[A-Za-z0-9_\-/+=]{16,}")
 WORD = re.compile(r"[^\W\d_]+")
 CONTEXT = 48
@@ -38,7 +40,7 @@ def find_candidates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
     Null and empty texts have none. Equal candidates in one text are separate rows.
     """
-    chosen = docs.select(F.col(row_id).alias("id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
+    chosen = in_small_batches(docs).select(F.col(row_id).alias("id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.rows import ROW, row_key
+from tripmart.llm.rows import ROW, in_small_batches, row_key
 
 SEED = 42
 
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, row_id: str = "doc_id", text: str = "text", sh
         for batch in batches:
             yield pd.Series([simhash(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select(row_key(row_id, text), of(F.col(text)).alias("fingerprint"))
+    return in_small_batches(docs).select(row_key(row_id, text), of(F.col(text)).alias("fingerprint"))
 
 
 @cache
