@@ -23,7 +23,7 @@ def test_ids_and_texts_equal_the_tokenizers_library(make_docs, odd_docs, spark,
 
 def test_decoding_foreign_ids(spark):
     definition = jobs.vocabulary()
-    ids = spark.createDataFrame([([jobs_id for jobs_id in (255, 10**6)],), (None,)], "ids array<int>")
+    ids = spark.createDataFrame([([255, 10**6],), (None,)], "ids array<int>")
     assert {r.decoded for r in bpe.decode_ids(ids, definition).collect()} <= {"�", "", "­"}
 
 
