@@ -46,3 +46,12 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs):
     cleaned = lines.remove_repeated_lines(odd_docs)
     assert cleaned.columns == odd_docs.columns and cleaned.count() == odd_docs.count()
     assert lines.remove_repeated_lines(no_docs).count() == 0
+
+
+def test_rows_sharing_id_and_text_keep_one_copy_of_their_lines(make_docs):
+    text = "\n".join(" ".join(f"line{i}word{j}" for j in range(9)) for i in range(6))
+    docs = make_docs([(None, text, "s", i) for i in range(60)] + [(7, text), (7, text), (8, "short"), (8, "short")])
+    runs = lines.repeated_runs(docs)
+    assert runs.count() <= 62 * 12
+    got = [(r.text, r.removed) for r in lines.remove_repeated_lines(docs, removed="removed").collect()]
+    assert sorted(got) == sorted([(text, 0)] + [("", 6)] * 61 + [("short", 0)] * 2)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.rows import ROW, in_small_batches, row_key
+from tripmart.llm.rows import ROW, in_small_batches, tell_apart
 from tripmart.operators.keys import dense_keys
 
 MIN_WORDS = 25
@@ -65,7 +65,7 @@ def numbered_lines(docs: DataFrame, row_id: str, text: str, min_words: int) -> D
                     [ROW, "at", "hash_1", "hash_2", "run_from", "run_to"],
                 )
 
-    keyed = in_small_batches(docs).select(row_key(row_id, text), F.col(text))
+    keyed = tell_apart(in_small_batches(docs), row_id, text).select(ROW, F.col(text))
     kind = keyed.schema[ROW].dataType.simpleString()
     return keyed.mapInArrow(split, f"{ROW} {kind}, at int, hash_1 long, hash_2 long, run_from int, run_to int")
 
@@ -138,9 +138,10 @@ def remove_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "
 
     Null texts stay null, and a text may end up empty. ``removed`` names a
     column to add for the number of lines removed. Rows that share both id and
-    text are one document, of which nothing is a later copy.
+    text are copies like any others: one keeps its lines.
     """
-    cuts = repeated_runs(docs, row_id, text, min_words).groupBy(ROW).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
-    joined = docs.withColumn(ROW, row_key(row_id, text)).join(cuts.hint("shuffle_hash"), ROW, "left").withColumn("_cleaned", without_lines(F.col(text), F.col("_cuts")))
+    keyed = tell_apart(docs, row_id, text)
+    cuts = repeated_runs(keyed, row_id, text, min_words).groupBy(ROW).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
+    joined = keyed.join(cuts.hint("shuffle_hash"), ROW, "left").withColumn("_cleaned", without_lines(F.col(text), F.col("_cuts")))
     columns = [F.col("_cleaned.text").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, *([F.col("_cleaned.removed_lines").alias(removed)] if removed else []))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.keys import dense_keys
+
 # The key column that operators add while they work; no input column should bear this name.
 ROW = "_row"
 
@@ -23,6 +25,27 @@ def small(table: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+def tell_apart(docs: DataFrame, row_id: str, text: str) -> DataFrame:
+    """The same rows with a key of their own in ``ROW``: id, hash of the text, and ``copy``.
+
+    ``copy`` is 0 where no other row shares id and text. Rows that do are
+    numbered and stored, so each keeps its number however often it is read; the
+    rest need no storing. Rows that have such a key already keep it.
+    """
+    if ROW in docs.columns:
+        return docs
+    keyed = docs.withColumn(ROW, row_key(row_id, text))
+    shared = keyed.groupBy(ROW).count().where("count > 1").select(ROW).checkpoint()
+    numbered = lambda rows, copy: rows.withColumn(ROW, F.struct(f"{ROW}.id", f"{ROW}.hash", copy.cast("long").alias("copy")))
+    if shared.isEmpty():
+        return numbered(keyed, F.lit(0))
+    shared = small(shared)
+    copies = keyed.join(shared, ROW, "left_semi").withColumn("_at", F.monotonically_increasing_id())
+    copies = dense_keys(copies, "_copy", [f"{ROW}.id", f"{ROW}.hash", "_at"], scalable=True)
+    alone = numbered(keyed.join(shared, ROW, "left_anti"), F.lit(0))
+    return alone.unionByName(numbered(copies, F.col("_copy")).select(*alone.columns))
+
+
 TEXTS_PER_BATCH = 500
 
 
