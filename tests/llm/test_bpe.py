@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,3 +36,15 @@ def test_words_outlive_a_full_memory():
 
 def test_no_documents(no_docs):
     assert bpe.encode_texts(no_docs, jobs.vocabulary()).where(F.size("ids") > 0).count() == 0
+
+
+def test_memory_grows_with_a_words_length_not_its_square():
+    rnd = random.Random(8)
+    word = "".join(rnd.choice("acgt") for _ in range(30_000))
+    encoder = bpe.Encoder(bpe.Vocabulary(jobs.vocabulary()))
+    tracemalloc.start()
+    ids = encoder.encode_texts([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert b"".join(encoder.v.bytes_of[i] for i in ids.tolist()).decode() == word
+    assert peak < 100_000_000

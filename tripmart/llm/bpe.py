@@ -128,8 +128,8 @@ class Vocabulary:
 class Encoder:
     """Encodes words, keeping those already seen up to a bound on memory."""
 
-    def __init__(self, vocabulary: Vocabulary, keep_words: int = 150_000):
-        self.v, self.keep_words = vocabulary, keep_words
+    def __init__(self, vocabulary: Vocabulary, keep_words: int = 150_000, keep_letters: int = 20_000_000):
+        self.v, self.keep_words, self.keep_letters, self.letters = vocabulary, keep_words, keep_letters, 0
         self.seen: dict[str, bytes] = {}
         self.side_by_side: dict[tuple[int, int], bool] = {}
         self.packed = {i: np.int32(i).tobytes() for i in vocabulary.bytes_of}
@@ -139,15 +139,16 @@ class Encoder:
         """Encode distinct words by walking their trie depth-first.
 
         ``last[n]`` is the last token of the current path's first ``n`` bytes,
-        and ``codes[n]`` their whole encoding.
+        and ``begin[n]`` the byte where it begins. A word's ids are read off
+        backwards from its end.
         """
         ids, packed, side_by_side, longest = self.v.ids, self.packed, self.side_by_side, self.v.longest
-        path, last, codes = b"", [-1], [b""]
+        path, last, begin = b"", [-1], [0]
         for word in sorted(w.encode() for w in words):
             shared, most = 0, min(len(path), len(word))
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :], codes[shared + 1 :]
+            del last[shared + 1 :], begin[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
                     token = ids.get(word[start:end])
@@ -161,10 +162,15 @@ class Encoder:
                         if not fits:
                             continue
                     last.append(token)
-                    codes.append(codes[start] + packed[token])
+                    begin.append(start)
                     break
             path = word
-            self.seen[word.decode()] = codes[-1]
+            codes, end = [], len(word)
+            while end:
+                codes.append(packed[last[end]])
+                end = begin[end]
+            self.seen[word.decode()] = b"".join(reversed(codes))
+            self.letters += len(word)
 
     def words(self, text: str | None) -> list[str]:
         """A text's words, its special tokens among them; null has none."""
@@ -178,8 +184,9 @@ class Encoder:
         """Token ids per text."""
         words = [self.words(t) for t in texts]
         needed = set().union(*words)
-        if len(self.seen) > self.keep_words:
+        if len(self.seen) > self.keep_words or self.letters > self.keep_letters:
             self.seen.clear()
+            self.letters = 0
         if len(self.side_by_side) > self.keep_words:
             self.side_by_side.clear()
         # No word that the pattern yields equals a special token's string.
