@@ -51,3 +51,9 @@ def test_one_document_of_each_group_stays(make_docs, no_docs):
     kept = simhash.keep_one_per_group(make_docs([(3, same, "s", 1), (2, same, "t", 2), (None, same), (4, other), (5, None), (6, "")]))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5]
     assert simhash.keep_one_per_group(no_docs).count() == 0
+
+
+def test_one_of_the_rows_sharing_id_and_text_stays(make_docs):
+    same, other = "one two three four five", "six seven eight nine ten"
+    kept = simhash.keep_one_per_group(make_docs([(None, same)] * 5 + [(4, other, "s", 1), (4, other, "t", 2)]))
+    assert sorted((r.text for r in kept.collect())) == [same, other]

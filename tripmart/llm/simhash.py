@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.rows import ROW, in_small_batches, row_key
+from tripmart.llm.rows import ROW, in_small_batches, row_key, tell_apart
 
 SEED = 42
 
@@ -66,7 +66,8 @@ def fingerprints(docs: DataFrame, row_id: str = "doc_id", text: str = "text", sh
         for batch in batches:
             yield pd.Series([simhash(t, shingle) for t in batch], dtype="int64")
 
-    return in_small_batches(docs).select(row_key(row_id, text), of(F.col(text)).alias("fingerprint"))
+    key = F.col(ROW) if ROW in docs.columns else row_key(row_id, text)
+    return in_small_batches(docs).select(key, of(F.col(text)).alias("fingerprint"))
 
 
 @cache
@@ -159,10 +160,11 @@ def near_duplicate_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "
 def keep_one_per_group(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    A document without an id stays only where its whole group has none. Rows
-    that share both id and text are one document.
+    A document without an id stays only where its whole group has none. Of rows
+    that share both id and text, one stays at most.
     """
-    groups = near_duplicate_groups(docs, row_id, text, shingle, distance)
+    keyed = tell_apart(docs, row_id, text)
+    groups = near_duplicate_groups(keyed, row_id, text, shingle, distance)
     first = F.min(F.struct(F.col(f"{ROW}.id").isNull(), F.col(ROW))).alias("first")
     stay = groups.groupBy("root").agg(first).select(f"first.{ROW}")
-    return docs.withColumn(ROW, row_key(row_id, text)).join(stay, ROW, "left_semi").drop(ROW)
+    return keyed.join(stay, ROW, "left_semi").drop(ROW)
