@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.rows import ROW, row_key, small
+from tripmart.llm.rows import ROW, small, tell_apart
 from tripmart.operators.keys import dense_keys
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -118,10 +118,10 @@ def mix_plan(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source
     Returns the row key, ``size`` (words), ``source_size``, ``target`` (the
     source's, in words) and ``copies``, from 0 to ``MOST_COPIES``. Texts without
     words, null ones too, weigh nothing and get their source's whole copies.
-    Rows that share id and text are taken alike.
+    Rows that share id and text are settled one by one, like any others.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(row_key(row_id, text), F.col(source).alias("source"), size.alias("size")).checkpoint()
+    sized = tell_apart(docs, row_id, text).select(ROW, F.col(source).alias("source"), size.alias("size")).checkpoint()
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     wanted = small(sources.select(F.struct("source").alias("name"), "source_size", "target").checkpoint())
     copies = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
@@ -134,6 +134,7 @@ def mix_plan(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source
 
 def mix(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as its plan says, with the input's columns."""
-    copies = mix_plan(docs, row_id, text, source).groupBy(ROW).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.withColumn(ROW, row_key(row_id, text)).join(copies, ROW)
+    keyed = tell_apart(docs, row_id, text)
+    copies = mix_plan(keyed, row_id, text, source).select(ROW, F.col("copies").alias("_copies")).where("_copies > 0")
+    taken = keyed.join(copies, ROW)
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop(ROW, "_copies", "_copy")
