@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import duckdb
 import pytest
 
 from tripmart import schemas
+from tripmart.jobs.sql_common import FRESH_LOAD_ROWS, FRESH_QUARANTINE
 from tripmart.plans import reports
 from tripmart.plans.loads import plan_in_memory
 
@@ -83,3 +85,19 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert q1 == [(8, "Alpha", 2), (2, "Beta", 1), (8, "Beta", 1), (9, "Alpha", 1), (17, "Beta", 1), (18, "Alpha", 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_fresh_load_holds_back_rides_that_share_all_keys(spark, tmp_path):
+    received = dt.datetime(2025, 4, 1)
+    first, twin = EDGE[0], ("R10", *EDGE[0][1:])
+    # R11 has two versions, one of them equal to R02.
+    versions = [("R11", *EDGE[1][1:]), ("R11", *EDGE[2][1:])]
+    raw = spark.createDataFrame([r + ("edge.csv", received) for r in [first, twin, *EDGE[1:2], *EDGE[3:], *versions]], schemas.RAW_STAGING)
+    raw.write.parquet(f"{tmp_path}/trip_records.parquet")
+    plan = plan_in_memory(raw)
+    assert sorted(r[0] for r in plan.fact.collect()) == ["R04", "R06", "R08", "R09"]
+    assert {r.ride_id for r in plan.rejects.where("reason = 'conflict'").collect()} == {"R01", "R02", "R10", "R11"}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW trip_records AS SELECT * FROM '{tmp_path}/trip_records.parquet/*.parquet'")
+    assert sorted(r[0] for r in con.execute(f"SELECT ride_id FROM ({FRESH_LOAD_ROWS})").fetchall()) == ["R04", "R06", "R08", "R09"]
+    assert {r[0] for r in con.execute(FRESH_QUARANTINE).fetchall()} == {"R01", "R02", "R10", "R11"}

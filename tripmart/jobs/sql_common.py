@@ -78,14 +78,15 @@ LEFT JOIN ({FRESH_BIKES}) b ON p.bike_type IS NOT DISTINCT FROM b.bike_type
 LEFT JOIN ({FRESH_STATIONS}) s1 ON p.start_station_id = s1.station_code
 LEFT JOIN ({FRESH_STATIONS}) s2 ON p.end_station_id = s2.station_code"""
 
-# Business rows of the fresh load: both codes are station codes, ride ids with two rows held back.
+# Business rows of the fresh load: both codes are station codes; ride ids with two rows, and rides that share all values, held back.
 FRESH_LOAD_ROWS = f"""WITH c AS (
   SELECT DISTINCT ride_id, start_ts AS started_at, end_ts AS ended_at, rider_type, bike_type,
          start_station_id AS start_station_code, end_station_id AS end_station_code
   FROM ({PREPARED_TRIPS}) p
   WHERE start_station_id IN (SELECT station_code FROM ({FIRST_SIGHTINGS}) f)
     AND end_station_id IN (SELECT station_code FROM ({FIRST_SIGHTINGS}) f))
-SELECT * FROM c WHERE ride_id IN (SELECT ride_id FROM c GROUP BY ride_id HAVING count(*) = 1)"""
+SELECT * FROM c QUALIFY count(*) OVER (PARTITION BY ride_id) = 1 AND count(*) OVER (
+  PARTITION BY started_at, ended_at, rider_type, bike_type, start_station_code, end_station_code) = 1"""
 
 
 def top10_sql(select: str, keys: tuple[str, str]) -> str:
@@ -130,7 +131,7 @@ keyed AS (SELECT p.*, t1.time_key AS start_time_key, t2.time_key AS end_time_key
 cand AS (SELECT DISTINCT ride_id, {_KEYS} FROM keyed {skip}),
 q_ride AS (SELECT ride_id FROM cand GROUP BY ride_id HAVING count(*) > 1),
 single AS (SELECT * FROM cand WHERE ride_id NOT IN (SELECT ride_id FROM q_ride)),
-q_pk AS (SELECT ride_id FROM single JOIN (SELECT {_KEYS} FROM single GROUP BY ALL HAVING count(DISTINCT ride_id) > 1) g USING ({_KEYS})
+q_pk AS (SELECT ride_id FROM single JOIN (SELECT {_KEYS} FROM cand GROUP BY ALL HAVING count(DISTINCT ride_id) > 1) g USING ({_KEYS})
          UNION SELECT ride_id FROM single JOIN (SELECT DISTINCT {_KEYS} FROM prior_trips) pt USING ({_KEYS})),
 fact_new AS (SELECT * FROM single WHERE ride_id NOT IN (SELECT ride_id FROM q_pk))"""
 
@@ -151,7 +152,8 @@ FRESH_STATION_CODES = f"SELECT station_code FROM ({FIRST_SIGHTINGS}) f"
 FRESH_QUARANTINE = f"""SELECT ride_id FROM (
   SELECT DISTINCT ride_id, start_ts, end_ts, rider_type, bike_type, start_station_id, end_station_id FROM ({PREPARED_TRIPS}) p
   WHERE start_station_id IN ({FRESH_STATION_CODES}) AND end_station_id IN ({FRESH_STATION_CODES})) c
-  GROUP BY ride_id HAVING count(*) > 1"""
+  QUALIFY count(*) OVER (PARTITION BY ride_id) > 1
+    OR count(*) OVER (PARTITION BY start_ts, end_ts, rider_type, bike_type, start_station_id, end_station_id) > 1"""
 
 
 def truncate_code_sql(col: str) -> str:

@@ -44,9 +44,7 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
 
     ``candidates`` are distinct rows over ride id, the six keys and business
     values. A ride id with two different rows is quarantined as ``ride_id``.
-    A fresh load has no stored fact to protect and holds back nothing else:
-    different rides may share all keys, as rides without times often do.
-    Onto a stored fact, of the rest a row whose six keys another new ride also has, or a stored
+    Of the rest, a row whose six keys another new ride also has, or a stored
     fact row has, is quarantined as ``primary_key``. Only rows whose two time
     keys both existed before this batch can clash with a stored row, so only
     those are compared with the stored fact (a semi join whose build side is
@@ -57,16 +55,15 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
     ride_conflicts = per_ride.where(F.col("versions") > 1).select("ride_id", F.lit("ride_id").alias("reason"))
     single = candidates.join(ride_conflicts.select("ride_id"), "ride_id", "left_anti")
 
-    if stored_fact is None or stored_max_time_key is None:
-        return Quarantine(clean=single, quarantined=ride_conflicts)
-    shared = single.groupBy(*keys).agg(F.countDistinct("ride_id").alias("rides")).where(F.col("rides") > 1).drop("rides")
+    shared = candidates.groupBy(*keys).agg(F.countDistinct("ride_id").alias("rides")).where(F.col("rides") > 1).drop("rides")
     clashes = single.join(shared, keys, "left_semi").select("ride_id")
-    old = (F.col("start_time_key") <= stored_max_time_key) & (F.col("end_time_key") <= stored_max_time_key)
-    maybe = single.where(old).select(*keys).distinct()
-    # Stored rows outside the candidates' start-key range cannot clash; the range prunes the scan.
-    span = value_range(maybe, ["start_time_key"])
-    hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
-    clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
+    if stored_fact is not None and stored_max_time_key is not None:
+        old = (F.col("start_time_key") <= stored_max_time_key) & (F.col("end_time_key") <= stored_max_time_key)
+        maybe = single.where(old).select(*keys).distinct()
+        # Stored rows outside the candidates' start-key range cannot clash; the range prunes the scan.
+        span = value_range(maybe, ["start_time_key"])
+        hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
+        clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
     pk_conflicts = clashes.distinct().select("ride_id", F.lit("primary_key").alias("reason"))
     quarantined = ride_conflicts.unionByName(pk_conflicts)
     clean = single.join(pk_conflicts.select("ride_id"), "ride_id", "left_anti")
