@@ -22,3 +22,13 @@ def test_odd_pages(spark):
     rows = [(None,), ("",), ("plain text",), ("<p>open &am",), ("</div></p><",), ("<div>" * 400 + "deep",)]
     got = [r.t for r in spark.createDataFrame(rows, "html string").select(extracted_text().alias("t")).collect()]
     assert got == ["", "", "plain text", "open &am", "<", "deep"]
+
+
+LONG = "Some words, and more words, and so on, to the end. " * 8
+
+
+def test_short_parts_of_an_article_stay():
+    page = f"<body><article><h1>Title</h1><section><p>{LONG}</p><p>{LONG}</p></section><section><p>Short end.</p></section></article></body>"
+    assert main_text(page) == "\n".join(["Title", LONG.strip(), LONG.strip(), "Short end."])
+    page = f"<body><div><h3>Part</h3><div><p>{LONG}</p><p>{LONG}</p></div><ul><li>One</ul><blockquote>Two</blockquote><table><tr><td>Three</table></div></body>"
+    assert main_text(page) == "\n".join(["Part", LONG.strip(), LONG.strip(), "One", "Two", "Three"])

@@ -122,10 +122,13 @@ def main_text(html: str | None) -> str:
         return ""
     score = {n: p * (1 - min(1, linked[n] / max(1, text[n]))) for n, p in points.items()}
     best = max(score, key=lambda n: (score[n], -n))
+    # The whole article is wanted, not only its best section.
+    around, top = list(tree.path(best)), score[best]
+    best = next((n for tag in ("article", "main") for n in reversed(around) if tree.tags[n] == tag), best)
     beside = {n for n in text if n and best and tree.parents[n] == tree.parents[best]}
     kept = {best} | {
         n for n in beside
-        if score.get(n, 0) >= 0.2 * score[best] or (tree.tags[n] in ("p", "h1", "h2") and linked[n] < 0.25 * text[n])
+        if score.get(n, 0) >= 0.2 * top or linked[n] < 0.25 * text[n]
     }
     return "\n".join(words for holder, words, _ in blocks if not best or any(n in kept for n in tree.path(holder)))
 
