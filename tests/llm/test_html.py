@@ -32,3 +32,14 @@ def test_short_parts_of_an_article_stay():
     assert main_text(page) == "\n".join(["Title", LONG.strip(), LONG.strip(), "Short end."])
     page = f"<body><div><h3>Part</h3><div><p>{LONG}</p><p>{LONG}</p></div><ul><li>One</ul><blockquote>Two</blockquote><table><tr><td>Three</table></div></body>"
     assert main_text(page) == "\n".join(["Part", LONG.strip(), LONG.strip(), "One", "Two", "Three"])
+
+
+def test_names_of_wrappers_do_not_remove_the_article():
+    article = f'<article><div class="entry-header"><h1>Title</h1></div><p>{LONG}</p></article>'
+    want = f"Title\n{LONG.strip()}"
+    for name in ("content has-sidebar", "no-sidebar", "page widget"):
+        comments = f'<div id="comments"><article class="comment-body"><p>{LONG * 3}</p></article></div>'
+        assert main_text(f'<body><div class="{name}">{article}{comments}</div><div class="sidebar"><p>More.</p></div></body>') == want
+    assert main_text(f'<body><div class="social"><p>{LONG}</p></div><div class="ad"><p>Buy.</p></div></body>') == LONG.strip()
+    assert main_text(f'<body><div><p>{LONG}</p></div><div id="comments"><p>{LONG * 3}</p></div></body>') == LONG.strip()
+    assert main_text(f'<body><p>{LONG}<span class="share">Share</span></p></body>') == LONG.strip()

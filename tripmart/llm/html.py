@@ -38,6 +38,11 @@ FURNITURE = re.compile(
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"html", "body", "article", "main"}
+# Names that tell of a layout, not of what an element is: has-sidebar, no-header.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][a-z]+", re.IGNORECASE)
+HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
+# Readers' words and other stories can be longer than the article, so their length does not make them one.
+OTHERS = re.compile(r"comment|disqus|related|replies", re.IGNORECASE)
 
 
 class PageTree(HTMLParser):
@@ -46,10 +51,12 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["root"], [0], [False]
+        self.named: dict[int, str] = {}
         self.blocks: list[tuple[int, list[str], list[int]]] = []
         self.at, self.fresh = 0, True
         self.feed(html)
         self.close()
+        self.leave_out_named()
 
     def path(self, node: int) -> Iterator[int]:
         while node:
@@ -71,16 +78,47 @@ class PageTree(HTMLParser):
                 self.handle_data(" ")
             return
         given = {k: v or "" for k, v in attrs}
-        named = f"{given.get('class', '')} {given.get('id', '')}"
+        named = LAYOUT.sub("", f"{given.get('class', '')} {given.get('id', '')}")
         above = any(self.tags[n] in ("article", "main") for n in self.path(self.at))
+        if above:
+            named = HEADER.sub("", named)
         left_out = tag not in CONTAINERS and (
             tag in NEVER_TEXT or (tag == "header" and not above) or "hidden" in given or given.get("aria-hidden") == "true"
-            or given.get("role") in ROLES or bool(FURNITURE.search(named))
+            or given.get("role") in ROLES or (tag in INLINE and bool(FURNITURE.search(named)))
         )
         self.tags.append(tag)
         self.parents.append(self.at)
         self.out.append(left_out or self.out[self.at])
         self.at = len(self.tags) - 1
+        if FURNITURE.search(named):
+            self.named[self.at] = named
+
+    def leave_out_named(self) -> None:
+        """Drop the blocks in elements named as furniture, unless such an element holds the page's article.
+
+        It does if all articles are in it or, on pages without any, most of the text in paragraphs.
+        """
+        if not self.named:
+            return
+        articles, inside, paragraphs, total = 0, defaultdict(int), defaultdict(int), 0
+        for node, tag in enumerate(self.tags):
+            if tag in ("article", "main") and node not in self.named and not self.out[node]:
+                articles += 1
+                for n in self.path(node):
+                    inside[n] += 1
+        for holder, parts, _ in self.blocks:
+            if any(self.tags[n] == "p" for n in self.path(holder)):
+                size = sum(map(len, parts))
+                total += size
+                for n in self.path(holder):
+                    paragraphs[n] += size
+        gone = set()
+        for n, name in self.named.items():
+            most, all_articles = 2 * paragraphs[n] > total, 0 < articles == inside[n]
+            holds = most and all_articles if OTHERS.search(name) else all_articles or (most and not articles)
+            if self.tags[n] not in CONTAINERS and not holds:
+                gone.add(n)
+        self.blocks = [b for b in self.blocks if gone.isdisjoint(self.path(b[0]))]
 
     def handle_endtag(self, tag: str) -> None:
         self.fresh |= tag not in INLINE
