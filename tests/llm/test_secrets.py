@@ -30,3 +30,16 @@ def test_odd_rows_and_no_labels(odd_docs, make_docs, no_docs):
     found = secrets.find_candidates(make_docs([(None, "x 1234567890123456 y 1234567890123456")]))
     assert [(r.start, r.is_secret) for r in secrets.SecretFilter.train(found.selectExpr("*", "1 AS label")).judge(found).collect()] == [(2, True), (21, True)]
     assert secrets.SecretFilter.train(secrets.find_candidates(no_docs).selectExpr("*", "1 AS label")).model is None
+
+
+def test_values_of_credentials_are_found_whatever_their_form():
+    # Made-up credentials.
+    texts = {
+        "api_key=0123456789abcdef0123": "0123456789abcdef0123",
+        '{"token": "0123456789abcdef0123"}': "0123456789abcdef0123",
+        "password: Tr0ub4dor&3, then": "Tr0ub4dor&3",
+        "DB_PASSWORD='correct horse'": "correct horse",
+        "session=0123456789abcdef0123": "0123456789abcdef0123",
+        "x QUJDREVGR0hJSktMTU5PUA==": "QUJDREVGR0hJSktMTU5PUA==",
+    }
+    assert {t: [t[a:b] for a, b in secrets.spans(t)] for t in texts} == {t: [v] for t, v in texts.items()}

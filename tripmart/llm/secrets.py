@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Long tokens with a digit in them are candidates. Most are harmless: card or
+Long tokens with a digit in them are candidates, and so is whatever is assigned
+to a credential's name, however short. Most are harmless: card or
 order numbers, checksums, names with numbers. A random forest tells secrets from
 the rest by the candidate's length, how its characters change kind, how much of
 it dictionary words cover, the path it was found under, and the words beside it.
@@ -23,6 +24,14 @@ from pyspark.sql import functions as F
 from tripmart.llm.rows import in_small_batches
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_\-/+=]{16,}")
+# A name before a long value, as in session=0123456789abcdef; "=" at the end is padding.
+LEADING_NAME = re.compile(r"[A-Za-z_][\w-]*=(?=[^=].{15})")
+# A credential's name and what stands between it and its value.
+ASSIGNED = (
+    r"(?i)(?:token|secret|password|passwd|pwd|passphrase|credentials?|(?:api|access|private|secret)[_-]?key)"
+    r"[\"']?[ \t]*(?:=>|=+|:=?(?!:))[ \t]*"
+)
+NAMED = re.compile(ASSIGNED + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
 WORD = re.compile(r"[^\W\d_]+")
 CONTEXT = 48
 KINDS = 5
@@ -35,6 +44,21 @@ MOST_LABELLED = 20_000
 DICTIONARY_WORDS = 5_000
 
 
+def spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the candidates of a text begin and end, in order."""
+    done = 0
+    for m in [*NAMED.finditer(text), None]:
+        for c in CANDIDATE.finditer(text, done, m.start() if m else len(text)):
+            if any(map(str.isdigit, c[0])):
+                name = LEADING_NAME.match(c[0])
+                yield c.start() + (name.end() if name else 0), c.end()
+        if m:
+            value = m[m.lastindex] if m.lastindex < 3 else m[3].rstrip(",;.)]}\"'")
+            done = m.start(m.lastindex) + len(value)
+            if value:
+                yield m.start(m.lastindex), done
+
+
 def find_candidates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row per candidate: ``id``, ``path``, ``start`` (character, from 0), ``candidate``, ``before`` and ``after``.
 
@@ -46,9 +70,9 @@ def find_candidates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (i, p, m.start(), m[0], t[max(0, m.start() - CONTEXT) : m.start()], t[m.end() : m.end() + CONTEXT])
+                (i, p, start, t[start:end], t[max(0, start - CONTEXT) : start], t[end : end + CONTEXT])
                 for i, p, t in zip(batch["id"], batch["path"], batch["text"]) if t
-                for m in CANDIDATE.finditer(t) if any(map(str.isdigit, m[0]))
+                for start, end in spans(t)
             ]
             yield pd.DataFrame(rows, columns=["id", "path", "start", "candidate", "before", "after"])
 
@@ -72,7 +96,7 @@ def covered(candidate: str, dictionary: frozenset[str]) -> float:
 def features(candidate: str, before: str, after: str, path: str | None, dictionary: frozenset[str]) -> list[float]:
     """The numbers that the forest sees of one finding."""
     kinds = np.array([character_kind(c) for c in candidate])
-    changes = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS) / (len(kinds) - 1)
+    changes = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS) / max(1, len(kinds) - 1)
     beside = np.zeros(HASHED_WORDS)
     for word in [*WORD.findall(before.lower())[-2:], *WORD.findall(after.lower())[:1]]:
         beside[crc32(word.encode()) % HASHED_WORDS] = 1
