@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, html, licenses, lines, mixing, quality, sharding, simhash, vptree
+from tripmart.llm import bpe, html, licenses, lines, mixing, passages, quality, resampling, sharding, simhash, vptree, whitening
 from tripmart.llm.rows import ROW
 from tripmart.sources.tables import read_parquet_table
 
@@ -91,3 +91,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_plan(documents(spark, folder)).select(
         F.col(f"{ROW}.id").alias("doc_id"), "size", F.col("source_size").cast("long"), "target", (F.col("size") * F.col("copies")).cast("long").alias("taken")
     )
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(read_parquet_table(spark, folder, "embeddings"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier passages of 100 bytes, and a digest of what stays."""
+    cleaned = passages.remove_repeated_passages(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the tenth that is drawn by it."""
+    return resampling.importance_scores(documents(spark, folder), read_parquet_table(spark, folder, "benchmark"))
