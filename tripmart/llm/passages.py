@@ -274,7 +274,8 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
 
     by_name = Window.partitionBy("name")
     first = F.row_number().over(Window.partitionBy("name", "content").orderBy("id", "copy", "at")) == 1
-    found = named_segments(texts, length).withColumn("known", F.col("known") | ~first)
+    # Dealt by name alone, so that both windows find their rows together.
+    found = named_segments(texts, length).repartition("name").withColumn("known", F.col("known") | ~first)
     found = found.withColumn("different", F.sum(F.when(F.col("known"), 0).otherwise(1)).over(by_name))
     # More strings in a row than one gram fits into: it recurs, so the segment may repeat itself.
     recurs = F.col("n") > length - gram_size(length) + 1
@@ -286,7 +287,8 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
     wanted = unsure.groupBy("id", "copy").agg(F.collect_list(F.struct("name", "at", "n")).alias("wanted"))
     cut = F.transform("wanted", lambda w: w.withField("data", F.substring("data", w["at"] + 1, w["n"] + length - 1)))
     strings = with_spans(texts, wanted, "inner").select("id", "copy", F.inline(cut))
-    dealt = strings.repartition(max(1, -(-suffixes // TASK)), "name").sortWithinPartitions("name")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-suffixes // TASK))
+    dealt = strings.repartition(tasks, "name").sortWithinPartitions("name")
     spans = alike.union(merged_repeats(dealt, length)).groupBy("id", "copy").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     cleaned = with_spans(texts, spans, "left").withColumn("cleaned", without_bytes("data", "spans"))
