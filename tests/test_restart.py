@@ -86,7 +86,8 @@ def test_no_table_of_the_star_outlives_its_teardown(spark):
     assert spark.sql(f"SHOW TABLES IN `{wh.database}`").count() == 0
 
 
-def test_fresh_load_keeps_different_rides_that_share_all_keys(spark, staged):
+def test_fresh_load_sets_different_rides_that_share_all_keys_aside(spark, staged):
     wh = Warehouse.scratch(spark)
-    load_in_order(wh, staged([trip("R1"), trip("R2")]))
-    assert {r.ride_id for r in wh.read("fact_trip").collect()} == {"R1", "R2"} and wh.read("fact_quarantine").count() == 0
+    load_in_order(wh, staged([trip("R1"), trip("R2"), trip("R3", stations=("B2", "A1"))]))
+    assert [r.ride_id for r in wh.read("fact_trip").collect()] == ["R3"]
+    assert sorted(tuple(r) for r in wh.read("fact_quarantine").collect()) == [("R1", "primary_key"), ("R2", "primary_key")]

@@ -10,9 +10,12 @@ from tripmart.jobs.common import staged, stored, warehouse_with_prior
 from tripmart.jobs.sql_common import (
     COMPLETE_SIGHTINGS,
     DISTINCT_INSTANTS,
+    FRESH_BIKES,
     FRESH_QUARANTINE,
+    FRESH_RIDERS,
     FRESH_STATION_CODES,
     FRESH_STATIONS,
+    FRESH_TIMES,
     LEFT_LOOKUP_FACT,
     PREPARED_TRIPS,
     incremental_ctes,
@@ -68,6 +71,12 @@ def int_code_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return variants.int_code_fanout(prepared, fresh_dimensions(prepared)["dim_station"])
 
 
+def fact_trip_int_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows of a star that matches stations by truncated integer code, one per matching pair of stations."""
+    prepared = prepare(staged(spark, folder))
+    return variants.int_code_fact(prepared, fresh_dimensions(prepared)).rows()
+
+
 def fact_trip_by_name(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepare(staged(spark, folder), normalize=False)
     return variants.name_keyed_fact(prepared, variants.name_keyed_dimensions(prepared))
@@ -209,6 +218,13 @@ FROM p JOIN t t1 ON p.start_ts = t1.ts JOIN t t2 ON p.end_ts = t2.ts JOIN r ON p
 JOIN s s1 ON coalesce(p.start_station_name, 'Unknown') = s1.station_name
 JOIN s s2 ON coalesce(p.end_station_name, 'Unknown') = s2.station_name"""
 
+FACT_TRIP_INT_CODE_SQL = f"""WITH stations AS (SELECT station_key, {truncate_code_sql('station_code')} AS code_int FROM ({FRESH_STATIONS}) s)
+SELECT DISTINCT p.ride_id, t1.time_key AS start_time_key, t2.time_key AS end_time_key, r.rider_key,
+       s1.station_key AS start_station_key, s2.station_key AS end_station_key, b.bike_key
+FROM ({PREPARED_TRIPS}) p
+JOIN ({FRESH_TIMES}) t1 ON p.start_ts IS NOT DISTINCT FROM t1.ts JOIN ({FRESH_TIMES}) t2 ON p.end_ts IS NOT DISTINCT FROM t2.ts
+JOIN ({FRESH_RIDERS}) r ON p.rider_type IS NOT DISTINCT FROM r.rider_type JOIN ({FRESH_BIKES}) b ON p.bike_type IS NOT DISTINCT FROM b.bike_type
+JOIN stations s1 ON {truncate_code_sql('start_station_id')} = s1.code_int JOIN stations s2 ON {truncate_code_sql('end_station_id')} = s2.code_int"""
 INT_CODE_FANOUT_SQL = f"""WITH per_int AS (SELECT {truncate_code_sql('station_code')} AS code_int, count(*) AS matches
                  FROM ({FRESH_STATIONS}) s GROUP BY 1),
 rides AS (SELECT DISTINCT ride_id, start_station_id, end_station_id FROM trip_records),

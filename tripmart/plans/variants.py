@@ -7,13 +7,15 @@ name-keyed star matches stations by name with SQL equality.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.functions import code_strip_dot, code_truncate
 from tripmart.operators.keys import dense_keys
-from tripmart.operators.lookups import lookup
+from tripmart.operators.lookups import broadcast_if_small, lookup
 from tripmart.operators.rows import first_by, stack_roles
 from tripmart.plans.dimensions import SIGHTING_ORDER, time_members
 from tripmart.plans.facts import resolve_time_keys
@@ -110,6 +112,59 @@ def int_code_fanout(prepared: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class IntCodeFact:
+    """The fact of an integer-code star, kept as a product of two small parts.
+
+    ``rides`` has one row per ride version: its keys but for the stations, and
+    the integers of its two codes. ``stations`` has the station keys behind each
+    integer, and ``links``, how many. A ride with the integers ``a`` and ``b``
+    stands for ``links(a) * links(b)`` fact rows, so the parts grow with rides
+    and stations while the rows that they stand for grow with their product.
+    """
+
+    rides: DataFrame
+    stations: DataFrame
+
+    def _ends(self, value: str) -> DataFrame:
+        """Rides with what ``stations`` has for either end; an end without a station drops the ride."""
+        found = broadcast_if_small(self.stations.select("code_int", value))
+        out = self.rides
+        for end in ("start", "end"):
+            out = out.join(found.withColumnsRenamed({"code_int": f"{end}_int", value: f"{end}_{value}"}), f"{end}_int")
+        return out
+
+    def row_count(self) -> DataFrame:
+        """How many fact rows the product has, without making them."""
+        return self._ends("links").agg(F.coalesce(F.sum(F.col("start_links") * F.col("end_links")), F.lit(0)).alias("fact_rows"))
+
+    def rows(self) -> DataFrame:
+        """All fact rows; each is distinct, as rides and station keys are."""
+        ends = self._ends("station_keys")
+        starts = ends.withColumn("start_station_key", F.explode("start_station_keys"))
+        return starts.withColumn("end_station_key", F.explode("end_station_keys")).select("ride_id", *schemas.FACT_KEYS)
+
+
+def int_code_fact(prepared: DataFrame, dims: dict[str, DataFrame]) -> IntCodeFact:
+    """Match stations by truncated integer code: every station that shares a ride's integer is a match.
+
+    Missing and non-numeric codes are 0. Times, riders and bikes match as in the
+    text-keyed star, NULL members included; a ride lacking one of them drops out.
+    """
+    coded = prepared.select(
+        "ride_id", "start_ts", "end_ts", "rider_type", "bike_type",
+        code_truncate("start_station_id").alias("start_int"), code_truncate("end_station_id").alias("end_int"),
+    )
+    keyed = lookup(coded, dims["dim_rider"], "rider_type", "rider_type", "rider_key", "rider_key", "inner")
+    keyed = lookup(keyed, dims["dim_bike"], "bike_type", "bike_type", "bike_key", "bike_key", "inner")
+    timed = resolve_time_keys(keyed, dims["dim_time"]).where("start_time_key IS NOT NULL AND end_time_key IS NOT NULL")
+    rides = timed.select("ride_id", "start_time_key", "end_time_key", "rider_key", "bike_key", "start_int", "end_int").distinct()
+    stations = dims["dim_station"].groupBy(code_truncate("station_code").alias("code_int")).agg(
+        F.sort_array(F.collect_set("station_key")).alias("station_keys"), F.countDistinct("station_key").alias("links")
+    )
+    return IntCodeFact(rides, stations)
+
+
 def keyed_fact(fact: DataFrame) -> DataFrame:
     """Each fact row with its own surrogate key, in ride id then key order, NULL last."""
     cols = ["ride_id", *schemas.FACT_KEYS]
