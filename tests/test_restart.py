@@ -51,7 +51,7 @@ def test_batch_sequence_and_stream_stopped_after_each_append(spark, staged, monk
     early = [trip("R1", stations=("A1", "C3"), arrived=T0 - datetime.timedelta(hours=1)), trip("R2", stations=("C3", "A1"))]
     late = staged([*early, trip("R5", stations=("D4", "D4"), arrived=T0 + datetime.timedelta(hours=2))])
     runs = [
-        (lambda wh: load_in_order(wh, staged(rows)), ["load_batch_facts", "fact_trip", "fact_rejects", "fact_quarantine"]),
+        (lambda wh: load_in_order(wh, staged(rows)), ["trip_totals", "fact_trip", "fact_rejects", "fact_quarantine"]),
         (lambda wh: load_stream_batch(wh, late), ["stream_loaded", "fact_trip"]),
     ]
     for run, tables in runs:

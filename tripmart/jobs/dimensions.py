@@ -116,7 +116,7 @@ def dimension_transform(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for dim, table in names.items():
         cand = delta.candidates[dim].agg(F.count(F.lit(1)).alias("candidates"))
-        parts.append(cand.select(F.lit(dim).alias("dimension"), "candidates", F.lit(load.appended[table]).cast("long").alias("added")))
+        parts.append(cand.select(F.lit(dim).alias("dimension"), "candidates", F.lit(load.load.counts.get(table, 0)).cast("long").alias("added")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -131,18 +131,11 @@ def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stations seen and new, fact rows added, rides rejected and quarantined by the incremental load."""
-    wh, raw, load, plan, written = _incremental(spark, folder)
-    seen = station_sightings(load.prepared).select("station_code").distinct().count()
-    station_reject = plan.resolution.rejected.where(F.col("reason").isin("start_station", "end_station"))
-    counts = {
-        "stations_seen": seen,
-        "stations_new": load.appended["dim_station"],
-        "facts_added": written["fact_trip"].count(),
-        "rides_rejected": station_reject.select("ride_id").distinct().count(),
-        "rides_quarantined": plan.quarantine.quarantined.select("ride_id").distinct().count(),
-    }
-    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts))
+    """Stations seen and new, fact rows added, rides rejected and quarantined by the incremental load, as its log has them."""
+    _, _, load, _, _ = _incremental(spark, folder)
+    names = {"stations_seen": "stations_seen", "stations_new": "dim_station", "facts_added": "fact_trip"}
+    names |= {n: n for n in ("rides_rejected", "rides_quarantined")}
+    return spark.createDataFrame([tuple(load.load.counts.get(n, 0) for n in names.values())], ", ".join(f"{k} bigint" for k in names))
 
 
 # DuckDB SQL stating what the jobs above return, compared with them by the tests.

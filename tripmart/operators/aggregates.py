@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -30,3 +31,17 @@ def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int = 10) -> Data
 def count_rows(df: DataFrame) -> DataFrame:
     """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def observed(seen: Observation, name: str) -> int:
+    """A number counted while rows were written; 0 if there were none.
+
+    Where Spark finds out ahead that nothing is to be written, no task counts,
+    and the observation has no row to give.
+    """
+    try:
+        return seen.get[name] or 0
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception.getClass()):
+            raise
+        return 0

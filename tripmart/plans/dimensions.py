@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart import schemas
@@ -72,19 +72,27 @@ class DimensionDelta:
 
     candidates: dict[str, DataFrame]
     new: dict[str, DataFrame]
+    # Counts the station codes seen while the new stations are worked out.
+    stations_seen: Observation
 
 
-def dimension_delta(prepared: DataFrame, stored: dict[str, DataFrame | None]) -> DimensionDelta:
+def dimension_delta(prepared: DataFrame, stored: dict[str, DataFrame | None], largest_keys: dict[str, int] | None = None) -> DimensionDelta:
     """Candidates from staging and the keyed new members each stored dimension lacks.
 
     ``stored`` maps ``dim_time``, ``dim_rider``, ``dim_bike`` and ``dim_station``
     to the stored table or ``None`` for an empty star. Times, riders and bikes
-    compare NULL-safely; station codes compare as exact text.
+    compare NULL-safely; station codes compare as exact text. With the
+    ``largest_keys`` of the stored dimensions, the stored times need only hold
+    the months of this batch and the NULL member.
     """
+    def base(table: str, key: str):
+        return base_key(stored.get(table), key) if largest_keys is None else F.lit(largest_keys.get(table, 0)).cast("long")
+
     cand_time = instants(prepared)
     cand_rider = category_values(prepared, "rider_type", "rider_type")
     cand_bike = category_values(prepared, "bike_type", "bike_type")
-    cand_station = first_sightings(prepared)
+    seen = Observation()
+    cand_station = first_sightings(prepared).observe(seen, F.count(F.lit(1)).alias("stations"))
 
     def new_of(cand: DataFrame, table: str, col: str, right: str, s: DataFrame | None = None) -> DataFrame:
         s = stored.get(table) if s is None else s
@@ -94,17 +102,17 @@ def dimension_delta(prepared: DataFrame, stored: dict[str, DataFrame | None]) ->
     # batch's time range (and the NULL member) can match, and that range is a
     # filter the Parquet scan applies to skip files and row groups.
     stored_times = stored.get("dim_time")
-    if stored_times is not None:
+    if stored_times is not None and largest_keys is None:
         stored_times = stored_times.where(within("ts", value_range(prepared, ["start_ts", "end_ts"]), keep_null=True))
-    new_time = time_members(new_of(cand_time, "dim_time", "ts", "ts", stored_times), base_key(stored.get("dim_time"), "time_key"))
+    new_time = time_members(new_of(cand_time, "dim_time", "ts", "ts", stored_times), base("dim_time", "time_key"))
     new_rider = category_members(
-        new_of(cand_rider, "dim_rider", "rider_type", "rider_type"), "rider_type", "rider_key", base_key(stored.get("dim_rider"), "rider_key")
+        new_of(cand_rider, "dim_rider", "rider_type", "rider_type"), "rider_type", "rider_key", base("dim_rider", "rider_key")
     )
     new_bike = category_members(
-        new_of(cand_bike, "dim_bike", "bike_type", "bike_type"), "bike_type", "bike_key", base_key(stored.get("dim_bike"), "bike_key")
+        new_of(cand_bike, "dim_bike", "bike_type", "bike_type"), "bike_type", "bike_key", base("dim_bike", "bike_key")
     )
     new_station = station_members(
-        new_of(cand_station, "dim_station", "station_code", "station_code"), base_key(stored.get("dim_station"), "station_key")
+        new_of(cand_station, "dim_station", "station_code", "station_code"), base("dim_station", "station_key")
     )
     # New members are computed once and read back by every lookup. Time members
     # are already checkpointed by their key numbering; the others are bounded.
@@ -116,6 +124,7 @@ def dimension_delta(prepared: DataFrame, stored: dict[str, DataFrame | None]) ->
             "dim_bike": new_bike.checkpoint(eager=True),
             "dim_station": new_station.checkpoint(eager=True),
         },
+        stations_seen=seen,
     )
 
 

@@ -47,11 +47,14 @@ def resolve_small_keys(prepared: DataFrame, dims: dict[str, DataFrame], null_mat
     return lookup(r, dims["dim_bike"], "bike_type", "bike_type", "bike_key", "bike_key", null_matches=null_matches)
 
 
-def resolve_time_keys(df: DataFrame, dim_time: DataFrame, null_matches: bool = True) -> DataFrame:
-    """Left lookups of the start and end time keys (lowest key for an instant stored twice)."""
+def resolve_time_keys(df: DataFrame, dim_time: DataFrame, null_matches: bool = True, near: bool = False) -> DataFrame:
+    """Left lookups of the start and end time keys (lowest key for an instant stored twice).
+
+    ``near`` says that ``dim_time`` holds little beyond the months of ``df`` already.
+    """
     used = df.select(F.explode(F.array("start_ts", "end_ts")).alias("ts")).where(F.col("ts").isNotNull()).distinct()
     # Only stored instants inside the batch's range can match; the range prunes the scan.
-    in_range = dim_time.where(within("ts", value_range(df, ["start_ts", "end_ts"])))
+    in_range = dim_time if near else dim_time.where(within("ts", value_range(df, ["start_ts", "end_ts"])))
     relevant = in_range.select("ts", "time_key").join(used, "ts", "left_semi")
     null_key = null_member_key(dim_time, "ts", "time_key") if null_matches else F.lit(None).cast("long")
     r = lookup_large(df, relevant, "start_ts", "ts", "time_key", "start_time_key", null_key)
@@ -74,7 +77,7 @@ class Resolution:
     rejected: DataFrame
 
 
-def resolve(prepared: DataFrame, dims: dict[str, DataFrame], null_matches: bool = True) -> Resolution:
+def resolve(prepared: DataFrame, dims: dict[str, DataFrame], null_matches: bool = True, near: bool = False) -> Resolution:
     """Resolve keys with left lookups and split rows into loaded and rejected.
 
     Bounded dimensions are looked up first; the fact-sized time lookups then
@@ -85,7 +88,7 @@ def resolve(prepared: DataFrame, dims: dict[str, DataFrame], null_matches: bool
     small = resolve_small_keys(prepared, dims, null_matches)
     carry = [*schemas.TRIP_COLUMNS, "start_ts", "end_ts", "rider_type", "bike_type",
              "rider_key", "bike_key", "start_station_key", "end_station_key"]
-    resolved = resolve_time_keys(small.select(*carry), dims["dim_time"], null_matches)
+    resolved = resolve_time_keys(small.select(*carry), dims["dim_time"], null_matches, near)
     resolved = resolved.withColumn("reason", reject_reason()).checkpoint(eager=True)
     loaded = resolved.where(F.col("reason").isNull())
     rejected = resolved.where(F.col("reason").isNotNull()).select(*schemas.TRIP_COLUMNS, *schemas.FACT_KEYS, "reason")

@@ -8,27 +8,31 @@ A load runs in steps that each read the stored tables afresh:
    keys; rides without a station key are rejected with a reason;
 4. ride ids left with two different fact rows, and rows whose six keys clash
    with a stored or another new row, are quarantined;
-5. the fact rows are appended once.
+5. the fact rows are appended once, with their ids and totals;
+6. one row in the log commits the load.
 
-Each step is repeatable, so a load that stopped anywhere is finished by
-running it again, and a repeated run adds nothing.
+Readers see nothing of a load before its last step, so a load that stopped
+anywhere is simply run again, and a repeated run adds nothing. Counts are taken
+while rows are written, not by jobs of their own.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart import schemas
+from tripmart.operators.aggregates import observed
 from tripmart.operators.lookups import skip_present, value_range, within
 from tripmart.plans.dimensions import DimensionDelta, dimension_delta, extended
 from tripmart.plans.facts import Resolution, resolve
 from tripmart.plans.staging import prepare
 from tripmart.sources.tables import Warehouse
+from tripmart.sources.versions import months_of
 
 DIMENSIONS = ["dim_time", "dim_rider", "dim_bike", "dim_station"]
 
@@ -102,8 +106,21 @@ class BatchPlan:
     dims: dict[str, DataFrame]
     resolution: Resolution
     quarantine: Quarantine
-    rejects: DataFrame
-    skipped: DataFrame | None = None
+    fresh: DataFrame
+    rides_quarantined: Observation
+    rides_rejected: Observation = field(default_factory=Observation)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The staged rows that yield no fact row, worked out when first asked for.
+
+        While they are written, ``rides_rejected`` counts the rides that lack a station.
+        """
+        rows = reject_rows(self.fresh, self.resolution, self.quarantine.quarantined)
+        lacks = F.col("reason").isin("start_station", "end_station")
+        first = F.row_number().over(Window.partitionBy("ride_id").orderBy(lacks.desc())) == 1
+        marked = rows.withColumn("_counts", first & lacks).observe(self.rides_rejected, F.count_if("_counts").alias("rides"))
+        return marked.drop("_counts").checkpoint(eager=True)
 
     @property
     def fact(self) -> DataFrame:
@@ -114,26 +131,34 @@ class BatchPlan:
         return self.quarantine.clean.select("ride_id", *_BUSINESS)
 
 
-def plan_fact(prepared: DataFrame, dims: dict[str, DataFrame], stored_fact: DataFrame | None, delta: DimensionDelta) -> BatchPlan:
-    """Resolve and quarantine a batch against the given dimensions and stored fact."""
-    fresh = prepared if stored_fact is None else skip_present(prepared, stored_fact, "ride_id")
-    resolution = resolve(fresh, dims)
+def plan_fact(
+    fresh: DataFrame,
+    dims: dict[str, DataFrame],
+    stored_fact: DataFrame | None,
+    delta: DimensionDelta,
+    last_time_key: int | None = None,
+    near: bool = False,
+) -> BatchPlan:
+    """Resolve and quarantine the rides that are not stored yet against the given dimensions and stored fact.
+
+    ``last_time_key`` is the largest that the stored fact can hold. ``near`` says
+    that stored times hold little beyond the months of this batch.
+    """
+    resolution = resolve(fresh, dims, near=near)
     # Fact candidates feed several conflict checks and the append: write them once.
     candidates = (
         resolution.loaded.select("ride_id", *schemas.FACT_KEYS, *[F.col(s).alias(d) for d, s in _BUSINESS.items()])
         .distinct()
         .checkpoint(eager=True)
     )
-    stored_max = None
-    if stored_fact is not None:
-        stored_max = stored_fact.agg(F.max(F.greatest("start_time_key", "end_time_key"))).first()[0]
-    found = quarantine_conflicts(candidates, stored_fact, stored_max)
-    # Everything below depends on the stored fact, which the load is about to
+    if stored_fact is not None and last_time_key is None:
+        last_time_key = stored_fact.agg(F.max(F.greatest("start_time_key", "end_time_key"))).first()[0]
+    found, seen = quarantine_conflicts(candidates, stored_fact, last_time_key), Observation()
+    # What follows depends on the stored fact, which the load is about to
     # extend, so it is materialised now rather than recomputed after the append.
-    quarantined = found.quarantined.checkpoint(eager=True)
+    quarantined = found.quarantined.observe(seen, F.count(F.lit(1)).alias("rides")).checkpoint(eager=True)
     q = Quarantine(clean=candidates.join(quarantined.select("ride_id"), "ride_id", "left_anti"), quarantined=quarantined)
-    rejects = reject_rows(fresh, resolution, quarantined).checkpoint(eager=True)
-    return BatchPlan(prepared, delta, dims, resolution, q, rejects)
+    return BatchPlan(fresh, delta, dims, resolution, q, fresh, seen)
 
 
 _BUSINESS = {
@@ -152,57 +177,50 @@ def plan_in_memory(raw: DataFrame, stored: dict[str, DataFrame] | None = None, n
     prepared = prepare(raw, normalize)
     stored_dims = {t: stored.get(t) for t in DIMENSIONS}
     delta = dimension_delta(prepared, stored_dims)
-    dims = extended(stored_dims, delta.new)
-    return plan_fact(prepared, dims, stored.get("fact_trip"), delta)
+    dims, fact = extended(stored_dims, delta.new), stored.get("fact_trip")
+    fresh = prepared if fact is None else skip_present(prepared, fact, "ride_id")
+    return plan_fact(fresh, dims, fact, delta)
 
 
 @dataclass
 class BatchLoad:
-    """A staged batch loaded onto the star stored in a :class:`Warehouse`.
-
-    With a ``batch`` name, the rides that it adds are also listed in ``load_batch_facts``.
-    """
+    """A staged batch loaded onto the star stored in a :class:`Warehouse`."""
 
     warehouse: Warehouse
     raw: DataFrame
     normalize: bool = True
     batch: str | None = None
-    appended: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         self.warehouse.create_star()
+        self.load = None
         # Every step reads the batch; keep its parsed form for the load.
         # Lost blocks are recomputed from the scan, so this survives executor loss.
         self.prepared = prepare(self.raw, self.normalize).persist(StorageLevel.MEMORY_AND_DISK)
 
     def stored_dimensions(self) -> dict[str, DataFrame]:
-        return {t: self.warehouse.read(t) for t in DIMENSIONS}
+        """The stored dimensions; of the times, only the months of this batch and the NULL member."""
+        return {t: self.warehouse.read(t, months=self.months) for t in DIMENSIONS}
 
     def append_dimensions(self, only: list[str] | None = None) -> DimensionDelta:
-        """Append the members each stored dimension lacks; repeatable."""
-        delta = dimension_delta(self.prepared, self.stored_dimensions())
+        """Begin the load, and append the members each stored dimension lacks."""
+        self.load = self.warehouse.begin_load(self.batch)
+        self.last_time_key = self.load.largest_keys.get("dim_time")
+        self.months = months_of(self.prepared, ["start_ts", "end_ts"])
+        self.delta = dimension_delta(self.prepared, self.stored_dimensions(), self.load.largest_keys)
         for table in DIMENSIONS:
-            if only is not None and table not in only:
-                continue
-            rows = delta.new[table]
-            self.appended[table] = rows.count()
-            if self.appended[table]:
-                self.warehouse.append(table, rows)
-        self.delta = delta
-        return delta
+            if only is None or table in only:
+                self.warehouse.append_if_any(table, self.delta.new[table])
+        return self.delta
 
     def plan(self) -> BatchPlan:
         """Resolve the batch against the stored keys, read back from the tables."""
-        dims = self.stored_dimensions()
-        stored_fact = self.warehouse.read("fact_trip")
-        return plan_fact(self.prepared, dims, stored_fact, self.delta)
+        fresh = self.warehouse.without_stored_rides(self.prepared)
+        stored_fact = None if self.last_time_key is None else self.warehouse.read("fact_trip", months=self.months)
+        return plan_fact(fresh, self.stored_dimensions(), stored_fact, self.delta, self.last_time_key, near=True)
 
     def append_fact(self, plan: BatchPlan) -> dict[str, DataFrame]:
-        """Append rejects, quarantined ride ids and fact rows; returns what was written.
-
-        The fact comes last: a rerun skips rides that the fact holds, so
-        whatever else a load says about them must be stored by then.
-        """
+        """Append rejects, quarantined ride ids and fact rows; returns what was written."""
         wh = self.warehouse
         written = {
             "fact_trip": plan.quarantine.clean.checkpoint(eager=True),
@@ -211,17 +229,21 @@ class BatchLoad:
         }
         wh.append_if_any("fact_rejects", written["fact_rejects"])
         wh.append_if_any("fact_quarantine", written["fact_quarantine"])
-        if self.batch is not None:
-            added = written["fact_trip"].select("ride_id", F.lit(self.batch).alias("batch"), *schemas.FACT_KEYS)
-            wh.append_if_any("load_batch_facts", skip_present(added, wh.read("load_batch_facts"), "ride_id"))
-        wh.append_if_any("fact_trip", written["fact_trip"].select("ride_id", *schemas.FACT_KEYS))
+        if not written["fact_trip"].isEmpty():
+            wh.append_rides(written["fact_trip"].withColumn("has_time", F.lit(True)))
         return written
 
     def run(self) -> tuple[BatchPlan, dict[str, DataFrame]]:
-        """The whole load: dimensions, then the fact."""
+        """The whole load: dimensions, then the fact, then its row in the log."""
         self.append_dimensions()
         plan = self.plan()
         written = self.append_fact(plan)
+        self.load.counts |= {
+            "stations_seen": observed(self.delta.stations_seen, "stations"),
+            "rides_rejected": observed(plan.rides_rejected, "rides"),
+            "rides_quarantined": observed(plan.rides_quarantined, "rides"),
+        }
+        self.warehouse.commit_load()
         self.prepared.unpersist()
         return plan, written
 
@@ -229,21 +251,12 @@ class BatchLoad:
 def load_in_order(warehouse: Warehouse, raw: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """Load staging one batch at a time, in ascending ``batch_col`` order, each onto the star the last left.
 
-    Batches already recorded in the ``load_batches`` table are skipped, so a
-    stopped sequence resumes at the next batch. Returns the fact rows each
-    batch added, with the batch name.
+    Batches already in the log of loads are skipped, so a stopped sequence
+    resumes at the next batch. Returns the fact rows each batch added, with the
+    batch name.
     """
-    warehouse.create("load_batches", _BATCH_LOG)
-    warehouse.create("load_batch_facts", _BATCH_FACTS)
-    done = warehouse.read("load_batches", ["batch"]).withColumnRenamed("batch", batch_col)
-    names = [r[0] for r in raw.select(batch_col).distinct().join(done, batch_col, "left_anti").orderBy(batch_col).collect()]
+    done = {load.batch for load in warehouse.committed()}
+    names = sorted(r[0] for r in raw.select(batch_col).distinct().collect() if r[0] not in done)
     for name in names:
         BatchLoad(warehouse, raw.where(F.col(batch_col) == F.lit(name)), batch=name).run()
-        warehouse.append("load_batches", warehouse.spark.createDataFrame([(name,)], _BATCH_LOG))
-    return warehouse.read("load_batch_facts").withColumnRenamed("batch", batch_col)
-
-
-_BATCH_LOG = T.StructType([T.StructField("batch", T.StringType())])
-_BATCH_FACTS = T.StructType(
-    [T.StructField("ride_id", T.StringType()), T.StructField("batch", T.StringType())] + [T.StructField(k, T.LongType()) for k in schemas.FACT_KEYS]
-)
+    return warehouse.rides_by_batch(batch_col)

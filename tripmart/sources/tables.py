@@ -2,7 +2,8 @@
 
 A :class:`Warehouse` is one catalog database whose tables are Parquet folders
 under one location. Appends match columns by name and never deduplicate;
-loads make themselves repeatable by anti-joining against what is stored.
+loads make themselves repeatable by anti-joining against what is stored. The
+star's tables are seen load by load (:mod:`tripmart.sources.versions`).
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tripmart import schemas
+from tripmart.operators.aggregates import observed
+from tripmart.sources import versions
+from tripmart.sources.versions import BY_MONTH, LOAD, MONTH, VERSIONED, Load
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +38,13 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 class Warehouse:
     """A star schema held as Parquet tables in one catalog database."""
 
+    # Files per load of the list of stored rides; more for more rides, but the same for all loads.
+    buckets = 8
+
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
+        self.loads: list[Load] | None = None
+        self.current: Load | None = None
         self.database = database
         self.location = location
         if location:
@@ -56,30 +66,68 @@ class Warehouse:
 
     def create(self, table: str, schema: T.StructType) -> None:
         """``CREATE TABLE IF NOT EXISTS`` from a schema, as Parquet."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}) USING parquet")
+        columns, layout = schemas.ddl(schema), ""
+        if table in VERSIONED:
+            columns += f", {MONTH} int, {LOAD} string" if table in BY_MONTH else f", {LOAD} string"
+            layout = f" PARTITIONED BY ({', '.join(versions.partition_columns(table))})"
+        if table == "loaded_rides":
+            layout += f" CLUSTERED BY (ride_id) INTO {self.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{layout}")
 
     def create_star(self, extra: Mapping[str, T.StructType] | None = None) -> None:
-        """Create the staging table, the four dimensions, the fact and the load side tables."""
-        tables = {name: schema for name, (schema, _) in schemas.STAR.items()}
-        tables.update(
-            {
-                "stg_trips": schemas.STAGING,
-                "fact_rejects": schemas.FACT_REJECTS,
-                "fact_quarantine": schemas.FACT_QUARANTINE,
-            }
-        )
-        tables.update(extra or {})
+        """Create the staging table, the four dimensions, the fact, the load side tables and the log of loads."""
+        tables = {**VERSIONED, "stg_trips": schemas.STAGING, "load_log": versions.LOG, **(extra or {})}
         for name, schema in tables.items():
             self.create(name, schema)
 
-    def read(self, table: str, cols: Iterable[str] | None = None) -> DataFrame:
-        """Scan a table, or only the listed columns (the scan then reads only those)."""
+    def _scan(self, table: str) -> DataFrame:
         # Another session (a streaming micro-batch, for example) may have
         # appended files since this session last listed the table.
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        df = self.spark.table(self.name(table))
+        return self.spark.table(self.name(table))
+
+    def read(self, table: str, cols: Iterable[str] | None = None, version: int | None = None, months: list[int] | None = None) -> DataFrame:
+        """Scan a table, or only the listed columns (the scan then reads only those).
+
+        A table of the star has the rows of all committed loads up to ``version``,
+        by default the last, and of the load that this warehouse is writing.
+        ``months`` limits times and rides to those months and to none.
+        """
+        df = self._scan(table)
+        if table in VERSIONED:
+            df = versions.visible(df, table, self.loads_until(version), months).select(*VERSIONED[table].fieldNames())
         return df.select(*cols) if cols else df
 
+    def star(self, version: int | None = None) -> dict[str, DataFrame]:
+        """The five tables of the star as one load left them, whatever is committed while they are read."""
+        if version is None:
+            version = max((load.version for load in self.committed()), default=-1)
+        return {table: self.read(table, version=version) for table in schemas.STAR}
+
+    def committed(self) -> list[Load]:
+        """All committed loads, oldest first."""
+        return [Load(*row) for row in self._scan("load_log").orderBy("version").collect()] if self.exists("load_log") else []
+
+    def loads_until(self, version: int | None) -> list[Load]:
+        """The committed loads up to ``version``; without one, those known to the load being written, and that load."""
+        if version is not None:
+            return [load for load in self.committed() if load.version <= version]
+        return [*self.loads, self.current] if self.current else self.committed()
+
+    def begin_load(self, batch: str | None = None) -> Load:
+        """Start a load: what is appended from now on stays unseen by others until it is committed."""
+        self.loads = self.committed()
+        last = self.loads[-1] if self.loads else Load(-1, "")
+        self.current = Load(last.version + 1, uuid.uuid4().hex[:12], batch, dict(last.largest_keys))
+        return self.current
+
+    def commit_load(self) -> int:
+        """Show the load to all readers, by one row in the log; returns its version."""
+        done = self.current
+        self.spark.createDataFrame([done.row()], versions.LOG).coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{self.database}.load_log")
+        self.loads, self.current = None, None
+        return done.version
+
     def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
         """Scan a table; a table that does not exist reads as empty with ``schema``.
 
@@ -90,8 +138,73 @@ class Warehouse:
         return self.read(table, schema.fieldNames())
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows, matching columns by name; the table is created if absent."""
-        df.write.mode("append").format("parquet").saveAsTable(f"{self.database}.{table}")
+        """Append rows, matching columns by name; the table is created if absent.
+
+        Rows of the star belong to the load being written, or else to one of their own.
+        """
+        if table in VERSIONED:
+            self._append_to_load(table, df)
+        else:
+            df.write.mode("append").format("parquet").saveAsTable(f"{self.database}.{table}")
+
+    def _append_to_load(self, table: str, df: DataFrame) -> None:
+        self.create(table, VERSIONED[table])
+        self.create("load_log", versions.LOG)
+        alone = self.current is None
+        load = self.begin_load() if alone else self.current
+        if table == "dim_time":
+            df = df.withColumn(MONTH, versions.month_of("ts"))
+        elif table == "fact_trip" and MONTH not in df.columns:
+            df = versions.with_times(df, self.read("dim_time", ["time_key", "ts"])).withColumn(MONTH, versions.month_of("started_at"))
+        parts = versions.partition_columns(table)
+        key = schemas.STAR[table][1] if table in schemas.STAR else None
+        # Counted while it is written.
+        seen = Observation()
+        rows = df.select(*VERSIONED[table].fieldNames(), *parts[:-1]).observe(
+            seen, F.count(F.lit(1)).alias("rows"), (F.max(key) if key else F.lit(None).cast("long")).alias("largest")
+        )
+        rows = rows.withColumn(LOAD, F.lit(load.load_id))
+        if table in BY_MONTH:
+            # Few files for each month, and several tasks for a large one.
+            rows = rows.hint("rebalance", MONTH)
+        if table == "loaded_rides":
+            writer = rows.repartition(self.buckets, "ride_id").write.bucketBy(self.buckets, "ride_id")
+        else:
+            writer = rows.write
+        writer.mode("append").format("parquet").partitionBy(*parts).saveAsTable(f"{self.database}.{table}")
+        load.counts[table] = load.counts.get(table, 0) + observed(seen, "rows")
+        if key:
+            load.largest_keys[table] = max(observed(seen, "largest"), load.largest_keys.get(table, 0))
+        if alone:
+            self.commit_load()
+
+    def without_stored_rides(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ride is not in the fact yet.
+
+        Stored ride ids lie in buckets, so they are read where they are and only
+        the ids of ``rows`` are shuffled to them.
+        """
+        stored = rows.select("ride_id").join(self.read("loaded_rides"), "ride_id", "left_semi").distinct()
+        return rows.join(stored, "ride_id", "left_anti")
+
+    def append_rides(self, fact: DataFrame) -> None:
+        """Append fact rows with ``started_at`` and ``has_time``, their ids to the ledger, and their trips to the totals."""
+        self.append("fact_trip", fact.withColumn(MONTH, versions.month_of("started_at")))
+        self.append("loaded_rides", fact.select("ride_id"))
+        self.append("trip_totals", versions.trip_totals(fact))
+
+    def rides_by_batch(self, name: str = "batch") -> DataFrame:
+        """The fact rows that named batches added, with the batch as ``name``."""
+        loads = [load for load in self.committed() if load.batch is not None]
+        batches = self.spark.createDataFrame([(load.load_id, load.batch) for load in loads], f"{LOAD} string, `{name}` string")
+        rows = versions.visible(self._scan("fact_trip"), "fact_trip", loads, None)
+        # One row per load.
+        return rows.join(F.broadcast(batches), LOAD).select("ride_id", name, *schemas.FACT_KEYS)
+
+    def trip_totals(self, version: int | None = None) -> DataFrame:
+        """Trips per start hour, start station, rider and bike: the sum of what each load added."""
+        keys = versions.TOTALS.fieldNames()[:-1]
+        return self.read("trip_totals", version=version).groupBy(*keys).agg(F.sum("trips").alias("trips"))
 
     def append_if_any(self, table: str, df: DataFrame) -> bool:
         """Append unless ``df`` is empty; returns whether anything was written."""
@@ -103,16 +216,21 @@ class Warehouse:
     def replace_columns(self, table: str, exprs: Mapping[str, Column]) -> None:
         """Rewrite columns in every row of a table.
 
-        A Parquet table cannot be overwritten while it is read, so the rewritten
-        rows go to a new table first, which then takes the old one's name. The
-        swap is two catalog steps, not one atomic step.
+        The rewritten rows go to a new folder, and one catalog step then points
+        the table to it: readers find the old rows or the new ones, never part
+        of either. The old folder stays for those who still read it. Rows of the
+        star are never rewritten.
         """
-        rewritten = f"{table}__rewrite_{uuid.uuid4().hex[:8]}"
-        self.read(table).withColumns(dict(exprs)).write.format("parquet").saveAsTable(
-            f"{self.database}.{rewritten}"
-        )
-        self.spark.sql(f"DROP TABLE {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(rewritten)} RENAME TO {self.name(table)}")
+        if table in VERSIONED:
+            raise ValueError(f"{table} keeps the rows of every load as they are")
+        place = f"{self.table_folder(table)}-{uuid.uuid4().hex[:8]}"
+        self.read(table).withColumns(dict(exprs)).write.parquet(place)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{place}'")
+
+    def table_folder(self, table: str) -> str:
+        """The folder that holds a table's rows now."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
+        return details.first().data_type.rstrip("/")
 
     def drop(self, tables: Iterable[str]) -> None:
         """``DROP TABLE IF EXISTS`` for each table, in the given order."""
@@ -121,12 +239,19 @@ class Warehouse:
 
     def drop_star(self) -> None:
         """Drop the fact first, then the dimensions and staging, then the loads' side tables."""
-        self.drop([*DROP_ORDER, "fact_rejects", "fact_quarantine"])
+        self.drop([*DROP_ORDER, "fact_rejects", "fact_quarantine", "loaded_rides", "trip_totals", "load_log"])
+        self.loads, self.current = None, None
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store existing tables (for example an earlier load's star) in this warehouse."""
+        """Store existing tables (for example an earlier load's star) in this warehouse, as one load."""
+        self.create("load_log", versions.LOG)
+        self.begin_load()
         for name, df in tables.items():
-            self.append(name, df)
+            if name == "fact_trip" and "dim_time" in tables:
+                self.append_rides(versions.with_times(df, tables["dim_time"]))
+            else:
+                self.append(name, df)
+        self.commit_load()
 
 
 DROP_ORDER = ["fact_trip", "dim_time", "dim_bike", "dim_rider", "dim_station", "stg_trips"]

@@ -56,8 +56,9 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.create("stream_stations", SIGHTED)
     prepared = prepare(batch).checkpoint(eager=True)
 
-    seen = wh.read("stream_seen_rides").unionByName(wh.read("fact_trip", ["ride_id"]))
-    firsts = _earliest_rows(skip_present(prepared, seen, "ride_id")).checkpoint(eager=True)
+    wh.begin_load()
+    unseen = skip_present(wh.without_stored_rides(prepared), wh.read("stream_seen_rides"), "ride_id")
+    firsts = _earliest_rows(unseen).checkpoint(eager=True)
 
     stations = wh.read("dim_station")
     sightings = station_sightings(prepared, keep=("ride_id", "received_at", "start_ts"))
@@ -93,7 +94,10 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
         F.col("end_station_id").alias("end_station_code"),
     )
     wh.append_if_any("stream_loaded", anti_join_new(business, wh.read("stream_loaded"), "ride_id", null_matches=False))
-    wh.append_if_any("fact_trip", loaded.select("ride_id", *schemas.FACT_KEYS))
+    if not loaded.isEmpty():
+        wh.append_rides(loaded.select("ride_id", *schemas.FACT_KEYS, F.col("start_ts").alias("started_at"), F.lit(True).alias("has_time")))
+    # Rides count as seen only once the star shows them.
+    wh.commit_load()
     wh.append_if_any("stream_seen_rides", firsts.select("ride_id"))
 
 
