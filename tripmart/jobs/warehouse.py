@@ -9,7 +9,7 @@ from tripmart import schemas
 from tripmart.jobs.common import empty_warehouse, staged, stored, warehouse_with_prior
 from tripmart.jobs.sql_common import FIRST_SIGHTINGS, FRESH_LOAD_ROWS, after_load, incremental_ctes, top10_sql
 from tripmart.plans import reports
-from tripmart.plans.loads import DIMENSIONS, BatchLoad, plan_in_memory
+from tripmart.plans.loads import DIMENSIONS, BatchLoad, load_in_order, plan_in_memory
 from tripmart.sources.tables import DROP_ORDER, PRIOR_STAR, Warehouse
 
 
@@ -123,12 +123,25 @@ def fact_trip_load_raw_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_batch_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging file by file onto the stored star; returns each added fact row with its file."""
-    from tripmart.plans.loads import load_in_order
-
     added = load_in_order(warehouse_with_prior(spark, folder), staged(spark, folder))
     return added.select("ride_id", "source_file", *schemas.FACT_KEYS)
 
 
+def warehouse_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging file by file, then count what a reader of each version finds in each table."""
+    wh = warehouse_with_prior(spark, folder)
+    load_in_order(wh, staged(spark, folder))
+    given = F.create_map(*[F.lit(name) for pair in PRIOR_STAR.items() for name in pair])
+    return wh.version_sizes().select("version", F.col("batch").alias("source_file"), given["table_name"].alias("table_name"), "row_count")
+
+
+def report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip totals that the loads of all files have kept current beside the fact."""
+    wh = warehouse_with_prior(spark, folder)
+    load_in_order(wh, staged(spark, folder))
+    return wh.trip_totals()
+
+
 # DuckDB SQL stating what the jobs above return, compared with them by the tests.
 
 WAREHOUSE_INITIAL_LOAD_SQL = (

@@ -56,19 +56,24 @@ def _append_missing(wh: Warehouse, table: str, rows: DataFrame, files: tuple | N
     wh.append(table, rows.join(stored, ["file_name", "line_no"], "left_anti").select(*rows.columns))
 
 
-def ingest_lines(wh: Warehouse, lines: DataFrame) -> IngestCounts:
-    """Append usable lines to staging and the rest to quarantine; record each file."""
+def ingest_lines(wh: Warehouse, numbered: csv.NumberedLines) -> IngestCounts:
+    """Append usable lines to staging and the rest to quarantine; record each file.
+
+    Lines are read and judged once for either table rather than stored in
+    between: only unusable ones, which are few, are kept for the counts.
+    """
     ensure_tables(wh)
-    classified = csv.classify(lines).checkpoint()
-    per_file = classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("lines_appended"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("lines_quarantined"),
+    classified = csv.classify(numbered.lines)
+    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").checkpoint()
+    per_bad = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("bad"))
+    lost = F.coalesce("bad", F.lit(0))
+    per_file = numbered.files.join(per_bad, "file_name", "left").select(
+        "file_name", "lines_read", (F.col("lines_read") - lost).alias("lines_appended"), lost.alias("lines_quarantined")
     ).checkpoint()
     totals = per_file.agg(F.count(F.lit(1)), F.sum("lines_read"), F.sum("lines_appended"), F.sum("lines_quarantined")).first()
     files = value_range(per_file, ["file_name"])
     _append_missing(wh, "stg_csv_trips", csv.usable_rows(classified).select(*CSV_STAGING.fieldNames()), files)
-    _append_missing(wh, "stg_csv_quarantine", classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"), files)
+    _append_missing(wh, "stg_csv_quarantine", bad, files)
     wh.append("stg_csv_files", per_file.select(*CSV_FILES.fieldNames()))
     return IngestCounts(*(int(v or 0) for v in totals))
 
@@ -84,4 +89,4 @@ def ingest_folder(wh: Warehouse, folder: str) -> IngestCounts:
     paths = [r["path"] for r in pending.select("path").collect()]
     if not paths:
         return IngestCounts(0, 0, 0, 0)
-    return ingest_lines(wh, csv.read_lines(wh.spark, paths, base_path=folder))
+    return ingest_lines(wh, csv.index_lines(wh.spark, paths, base_path=folder))

@@ -208,9 +208,7 @@ class BatchLoad:
         self.last_time_key = self.load.largest_keys.get("dim_time")
         self.months = months_of(self.prepared, ["start_ts", "end_ts"])
         self.delta = dimension_delta(self.prepared, self.stored_dimensions(), self.load.largest_keys)
-        for table in DIMENSIONS:
-            if only is None or table in only:
-                self.warehouse.append_if_any(table, self.delta.new[table])
+        self.warehouse.append_all({t: self.delta.new[t] for t in only or DIMENSIONS})
         return self.delta
 
     def plan(self) -> BatchPlan:
@@ -227,10 +225,8 @@ class BatchLoad:
             "fact_rejects": plan.rejects.subtract(wh.read("fact_rejects")).checkpoint(eager=True),
             "fact_quarantine": plan.quarantine.quarantined.subtract(wh.read("fact_quarantine")).checkpoint(eager=True),
         }
-        wh.append_if_any("fact_rejects", written["fact_rejects"])
-        wh.append_if_any("fact_quarantine", written["fact_quarantine"])
-        if not written["fact_trip"].isEmpty():
-            wh.append_rides(written["fact_trip"].withColumn("has_time", F.lit(True)))
+        wh.append_all({t: written[t] for t in ("fact_rejects", "fact_quarantine")})
+        wh.append_rides(written["fact_trip"].withColumn("has_time", F.lit(True)))
         return written
 
     def run(self) -> tuple[BatchPlan, dict[str, DataFrame]]:

@@ -48,6 +48,19 @@ def bike_type_usage(fact: DataFrame, bikes: DataFrame) -> DataFrame:
     return order_desc(usage, "trips", ["bike_type"])
 
 
+def reports_from_totals(totals: DataFrame, dims: Mapping[str, DataFrame], k: int = 10) -> dict[str, DataFrame]:
+    """The two peak hour reports and the bike type usage, from trip totals instead of the fact."""
+    stations = dims["dim_station"].select(F.col("station_key").alias("start_station_key"), "station_name")
+    timed, trips = totals.where("has_time"), F.sum("trips").alias("trips")
+    by_station = timed.join(stations, "start_station_key").groupBy("hour", "station_name").agg(trips)
+    by_rider = timed.join(dims["dim_rider"], "rider_key").groupBy("hour", "rider_type").agg(trips)
+    return {
+        "peak_hour_station": top_k(by_station, "trips", ["hour", "station_name"], k),
+        "peak_hour_rider": top_k(by_rider, "trips", ["hour", "rider_type"], k),
+        "bike_type_usage": order_desc(totals.join(dims["dim_bike"], "bike_key").groupBy("bike_type").agg(trips), "trips", ["bike_type"]),
+    }
+
+
 def trips_by_rider_and_bike(fact: DataFrame, riders: DataFrame, bikes: DataFrame) -> DataFrame:
     """Trips per (rider type, bike type) pair; the fact is counted per key pair first."""
     per_key = fact.groupBy("rider_key", "bike_key").agg(F.count(F.lit(1)).alias("n"))

@@ -7,20 +7,23 @@ read as text lines (splittable, one task per file block), every line is
 classified with JVM-side regular expressions, usable lines become typed rows
 and the rest go to a quarantine table with the reason.
 
-Line numbers are exact without reading a file in one task: each file block's
-lines are counted, running totals of the counts per file give each block's
-first line number, and a line's position inside its block comes from the
-scan order. The scanned lines are written once to the checkpoint folder, so
-counting and numbering see the same blocks.
+Line numbers are exact without reading a file in one task: a first scan counts
+each file block's lines, running totals of the counts per file give each block's
+first line number, and a line's position inside its block comes from the order
+of a second scan. Only the index of blocks is stored, never the lines. Both
+scans must cut the files alike, so the session's number of splits is held.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.functions import parse_timestamp_lenient
+from tripmart.operators.lookups import broadcast_if_small
 
 # The header line of a trip file: the 13 trip columns in file order.
 HEADER = ",".join(schemas.TRIP_COLUMNS)
@@ -37,14 +40,29 @@ NUMERIC = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 REASONS = ["blank", "header", "quote", "field_count", "number"]
 
 
-def read_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> DataFrame:
-    """Every line of the CSV files under ``path`` as ``(file_name, line_no, line)``.
+def hold_splits(spark: SparkSession) -> None:
+    """Keep Spark from cutting files anew when executors come or go; a setting of the session stays."""
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+
+
+@dataclass
+class NumberedLines:
+    """``lines`` has ``file_name``, ``line_no`` and ``line``; ``files`` has ``file_name`` and ``lines_read``."""
+
+    lines: DataFrame
+    files: DataFrame
+
+
+def index_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> NumberedLines:
+    """Number the lines of the CSV files under ``path`` from 1 within each file.
 
     ``file_name`` is the file's name, or the value of a ``file_name=...``
     folder when files are laid out in such partition folders (pass the
     folder above them as ``base_path`` when ``path`` lists single files).
-    ``line_no`` counts from 1 within each file.
     """
+    hold_splits(spark)
     reader = spark.read.option("basePath", base_path) if base_path else spark.read
     scan = reader.option("lineSep", "\n").text(path)
     name = F.col("file_name") if "file_name" in scan.columns else F.col("_metadata.file_name")
@@ -54,13 +72,20 @@ def read_lines(spark: SparkSession, path: str | list[str], base_path: str | None
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mid"),
         F.col("value").alias("line"),
-    ).checkpoint()
-    blocks = raw.groupBy("__path", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    )
+    found = raw.groupBy("file_name", "__path", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks.drop("__n"), ["__path", "__block"])
-    line_no = F.col("__before") + F.col("__mid") - F.col("__first") + F.lit(1)
-    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
+    index = found.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).checkpoint()
+    blocks = broadcast_if_small(index.select("__path", "__block", "__first", "__before"))
+    place = F.col("__mid") - F.col("__first")
+    line_no = F.when(place >= 0, F.col("__before") + place + 1).otherwise(F.raise_error(F.lit("the files were cut anew between two scans")))
+    numbered = raw.join(blocks, ["__path", "__block"], "left").select("file_name", line_no.cast("long").alias("line_no"), "line")
+    return NumberedLines(numbered, index.groupBy("file_name").agg(F.sum("__n").alias("lines_read")))
+
+
+def read_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> DataFrame:
+    """Every line of the CSV files under ``path`` as ``(file_name, line_no, line)``; see :func:`index_lines`."""
+    return index_lines(spark, path, base_path).lines
 
 
 def _clean(line: Column) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -189,9 +191,19 @@ class Warehouse:
 
     def append_rides(self, fact: DataFrame) -> None:
         """Append fact rows with ``started_at`` and ``has_time``, their ids to the ledger, and their trips to the totals."""
-        self.append("fact_trip", fact.withColumn(MONTH, versions.month_of("started_at")))
-        self.append("loaded_rides", fact.select("ride_id"))
-        self.append("trip_totals", versions.trip_totals(fact))
+        self.append_all(
+            {
+                "fact_trip": fact.withColumn(MONTH, versions.month_of("started_at")),
+                "loaded_rides": fact.select("ride_id"),
+                "trip_totals": versions.trip_totals(fact),
+            }
+        )
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables of the load being written, at the same time: small writes mostly wait."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for done in [pool.submit(self.append, table, df) for table, df in tables.items()]:
+                done.result()
 
     def rides_by_batch(self, name: str = "batch") -> DataFrame:
         """The fact rows that named batches added, with the batch as ``name``."""
@@ -214,7 +226,7 @@ class Warehouse:
         return True
 
     def replace_columns(self, table: str, exprs: Mapping[str, Column]) -> None:
-        """Rewrite columns in every row of a table.
+        """Rewrite columns in every row of a table; their types stay.
 
         The rewritten rows go to a new folder, and one catalog step then points
         the table to it: readers find the old rows or the new ones, never part
@@ -224,7 +236,8 @@ class Warehouse:
         if table in VERSIONED:
             raise ValueError(f"{table} keeps the rows of every load as they are")
         place = f"{self.table_folder(table)}-{uuid.uuid4().hex[:8]}"
-        self.read(table).withColumns(dict(exprs)).write.parquet(place)
+        now = self.read(table)
+        now.withColumns({c: e.cast(now.schema[c].dataType) for c, e in exprs.items()}).write.parquet(place)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{place}'")
 
     def table_folder(self, table: str) -> str:
@@ -246,13 +259,26 @@ class Warehouse:
         """Store existing tables (for example an earlier load's star) in this warehouse, as one load."""
         self.create("load_log", versions.LOG)
         self.begin_load()
-        for name, df in tables.items():
-            if name == "fact_trip" and "dim_time" in tables:
-                self.append_rides(versions.with_times(df, tables["dim_time"]))
-            else:
-                self.append(name, df)
+        fact, times = tables.get("fact_trip"), tables.get("dim_time")
+        self.append_all({name: df for name, df in tables.items() if name != "fact_trip" or times is None})
+        if fact is not None and times is not None:
+            self.append_rides(versions.with_times(fact, times).checkpoint())
         self.commit_load()
 
+    def version_sizes(self) -> DataFrame:
+        """Rows of each table of the star as of each version: ``version``, ``batch``, ``table_name`` and ``row_count``.
+
+        One scan per table counts the rows of each load; a version has those of all loads up to it.
+        """
+        loads = [(load.version, load.load_id, load.batch) for load in self.committed()]
+        log = self.spark.createDataFrame(loads, f"version long, {LOAD} string, batch string")
+        counts = [self._scan(t).groupBy(LOAD).agg(F.count(F.lit(1)).alias("added")).withColumn("table_name", F.lit(t)) for t in schemas.STAR]
+        added = reduce(DataFrame.unionByName, counts)
+        every = log.select("*", F.explode(F.array(*map(F.lit, schemas.STAR))).alias("table_name"))
+        so_far = Window.partitionBy("table_name").orderBy("version")
+        total = F.sum(F.coalesce("added", F.lit(0))).over(so_far)
+        return every.join(added, [LOAD, "table_name"], "left").select("version", "batch", "table_name", total.alias("row_count"))
+
 
 DROP_ORDER = ["fact_trip", "dim_time", "dim_bike", "dim_rider", "dim_station", "stg_trips"]
 
