@@ -1,3 +1,5 @@
+import time
+
 from tripmart.llm.html import extracted_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -43,3 +45,27 @@ def test_names_of_wrappers_do_not_remove_the_article():
     assert main_text(f'<body><div class="social"><p>{LONG}</p></div><div class="ad"><p>Buy.</p></div></body>') == LONG.strip()
     assert main_text(f'<body><div><p>{LONG}</p></div><div id="comments"><p>{LONG * 3}</p></div></body>') == LONG.strip()
     assert main_text(f'<body><p>{LONG}<span class="share">Share</span></p></body>') == LONG.strip()
+
+
+def test_ids_made_from_titles_remove_nothing():
+    parts = '<h2 id="comments">Comments on the method</h2><h2 id="related">Related work</h2><section id="navigation"><p>Ships steer by stars.</p></section>'
+    want = [LONG.strip(), "Comments on the method", "Related work", "Ships steer by stars."]
+    assert main_text(f"<body><article><p>{LONG}</p>{parts}</article></body>") == "\n".join(want)
+
+
+def test_unnamed_and_named_furniture_beside_an_article_goes():
+    beside = '<div class="cta">Sign up now</div><div class="copyright">2025 Us</div><section class="responses"><p>Nice, very nice, I liked it.</p></section><div>Read on</div>'
+    assert main_text(f"<body><h1>Title</h1><article><p>{LONG}</p></article>{beside}</body>") == f"Title\n{LONG.strip()}"
+    assert main_text(f"<body><div><p>{LONG}</p></div>{beside.replace('<div>Read on</div>', '')}</body>") == LONG.strip()
+
+
+def test_an_article_of_one_linked_sentence_wins():
+    page = '<body><article><p><a href="/x">The whole story is told in this sentence.</a></p></article><div><p>Note</p></div></body>'
+    assert main_text(page) == "The whole story is told in this sentence."
+
+
+def test_time_does_not_grow_with_nesting():
+    start = time.process_time()
+    for page in ("<ul><li>" * 20_000, "<div>x" * 40_000 + "</b></i></x>" * 40_000, "<b>" * 40_000 + "<p>y" * 40_000, "<a>" * 40_000 + "z</a>" * 40_000):
+        main_text(page)
+    assert time.process_time() - start < 8
