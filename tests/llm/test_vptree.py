@@ -23,6 +23,19 @@ def test_exact_search_equals_comparing_all(vectors):
     assert {r.query_id for r in got} == {i for i in rows if i % 20 == 0}
 
 
+def test_equal_scores_go_to_the_smaller_id(spark):
+    rnd = np.random.default_rng(3)
+    bits = rnd.integers(0, 2, (900, 5)).astype(float)
+    rows = {i: v for i, v in zip(rnd.permutation(900).tolist(), bits) if v.any()}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<double>")
+    index = vptree.tree_index(vectors, most=6)
+    got = vptree.nearest(index, vectors.where("vec_id % 20 = 0"), k=6).orderBy("query_id", "rank").collect()
+    want = [(q, i) for q in sorted(rows) if q % 20 == 0 for _, i in sorted((-float(rows[q] @ v), i) for i, v in rows.items() if i != q)[:6]]
+    assert [(r.query_id, r.vec_id) for r in got] == want
+    with pytest.raises(ValueError):
+        vptree.nearest(index, vectors, k=7)
+
+
 def test_relaxed_search_finds_most_and_no_vectors_find_none(vectors):
     index = vptree.tree_index(vectors, most=7)
     exact, relaxed = ({(r.query_id, r.vec_id) for r in vptree.nearest(index, vectors.where("vec_id % 20 = 0"), k=7, factor=f).collect()} for f in (1, 1.3))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.rows import ROW, in_small_batches, tell_apart
+from tripmart.llm.rows import ROW, in_small_batches, own_names, tell_apart
 from tripmart.operators.keys import dense_keys
 
 MIN_WORDS = 25
@@ -43,7 +43,7 @@ def run_lengths(words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarra
     return np.where(stop < len(ends), stop - lines + 1, 0), np.where(begin >= 0, lines - begin + 1, 0)
 
 
-def numbered_lines(docs: DataFrame, row_id: str, text: str, min_words: int) -> DataFrame:
+def numbered_lines(keyed: DataFrame, text: str, min_words: int) -> DataFrame:
     """One row per line: the row key, ``at``, two hashes of the line, and the runs from and to it."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def numbered_lines(docs: DataFrame, row_id: str, text: str, min_words: int) -> D
                     [ROW, "at", "hash_1", "hash_2", "run_from", "run_to"],
                 )
 
-    keyed = tell_apart(in_small_batches(docs), row_id, text).select(ROW, F.col(text))
+    keyed = in_small_batches(keyed).select(ROW, F.col(text))
     kind = keyed.schema[ROW].dataType.simpleString()
     return keyed.mapInArrow(split, f"{ROW} {kind}, at int, hash_1 long, hash_2 long, run_from int, run_to int")
 
@@ -96,7 +96,13 @@ def repeated_runs(docs: DataFrame, row_id: str = "doc_id", text: str = "text", m
     Copies within one document count too; where a copy overlaps its original,
     only the lines after the original belong to it.
     """
-    lines = numbered_lines(docs, row_id, text, min_words).checkpoint()
+    plain, (row_id, text), _ = own_names(docs, row_id, text)
+    return repeated_runs_by_key(tell_apart(plain, row_id, text), text, min_words)
+
+
+def repeated_runs_by_key(keyed: DataFrame, text: str, min_words: int) -> DataFrame:
+    """The same for rows that have a key already."""
+    lines = numbered_lines(keyed, text, min_words).checkpoint()
     repeated = rank_repeated(lines, ["hash_1", "hash_2"]).checkpoint()
     ranks = suffix_ranks(repeated, min_words)
 
@@ -140,8 +146,10 @@ def remove_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "
     column to add for the number of lines removed. Rows that share both id and
     text are copies like any others: one keeps its lines.
     """
-    keyed = tell_apart(docs, row_id, text)
-    cuts = repeated_runs(keyed, row_id, text, min_words).groupBy(ROW).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
+    plain, (row_id, text), named = own_names(docs, row_id, text)
+    keyed = tell_apart(plain, row_id, text)
+    cuts = repeated_runs_by_key(keyed, text, min_words).groupBy(ROW).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
     joined = keyed.join(cuts.hint("shuffle_hash"), ROW, "left").withColumn("_cleaned", without_lines(F.col(text), F.col("_cuts")))
-    columns = [F.col("_cleaned.text").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, *([F.col("_cleaned.removed_lines").alias(removed)] if removed else []))
+    columns = [F.col("_cleaned.text").alias(text) if c == text else F.col(f"`{c}`") for c in plain.columns]
+    added = [F.col("_cleaned.removed_lines").alias(removed)] if removed else []
+    return named(joined.select(*columns, *added))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.rows import ROW, small, tell_apart
+from tripmart.llm.rows import ROW, own_names, small, tell_apart
 from tripmart.operators.keys import dense_keys
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -120,8 +120,14 @@ def mix_plan(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source
     words, null ones too, weigh nothing and get their source's whole copies.
     Rows that share id and text are settled one by one, like any others.
     """
+    plain, (row_id, text, source), _ = own_names(docs, row_id, text, source)
+    return plan_by_key(tell_apart(plain, row_id, text), text, source)
+
+
+def plan_by_key(keyed: DataFrame, text: str, source: str) -> DataFrame:
+    """The same for rows that have a key already."""
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = tell_apart(docs, row_id, text).select(ROW, F.col(source).alias("source"), size.alias("size")).checkpoint()
+    sized = keyed.select(ROW, F.col(source).alias("source"), size.alias("size")).checkpoint()
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     wanted = small(sources.select(F.struct("source").alias("name"), "source_size", "target").checkpoint())
     copies = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
@@ -134,7 +140,8 @@ def mix_plan(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source
 
 def mix(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as its plan says, with the input's columns."""
-    keyed = tell_apart(docs, row_id, text)
-    copies = mix_plan(keyed, row_id, text, source).select(ROW, F.col("copies").alias("_copies")).where("_copies > 0")
+    plain, (row_id, text, source), named = own_names(docs, row_id, text, source)
+    keyed = tell_apart(plain, row_id, text)
+    copies = plan_by_key(keyed, text, source).select(ROW, F.col("copies").alias("_copies")).where("_copies > 0")
     taken = keyed.join(copies, ROW)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop(ROW, "_copies", "_copy")
+    return named(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop(ROW, "_copies", "_copy"))

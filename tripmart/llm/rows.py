@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.keys import dense_keys
 
-# The key column that operators add while they work; no input column should bear this name.
+# The key column that operators add while they work, on columns with names of their own.
 ROW = "_row"
 
 
+def own_names(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str], Callable[[DataFrame], DataFrame]]:
+    """The rows under column names that clash with none an operator adds.
+
+    Returns them, what the given columns are called now, and a function that
+    gives a result's columns the input's names back.
+    """
+    now = [f"c{i}" for i in range(len(docs.columns))]
+    before = dict(zip(now, docs.columns))
+    return docs.toDF(*now), [now[docs.columns.index(n)] for n in names], lambda out: out.toDF(*(before.get(c, c) for c in out.columns))
+
+
 def row_key(row_id: str, text: str) -> Column:
     """The id and a hash of the text in one struct.
 
@@ -30,10 +43,8 @@ def tell_apart(docs: DataFrame, row_id: str, text: str) -> DataFrame:
 
     ``copy`` is 0 where no other row shares id and text. Rows that do are
     numbered and stored, so each keeps its number however often it is read; the
-    rest need no storing. Rows that have such a key already keep it.
+    rest need no storing.
     """
-    if ROW in docs.columns:
-        return docs
     keyed = docs.withColumn(ROW, row_key(row_id, text))
     shared = keyed.groupBy(ROW).count().where("count > 1").select(ROW).checkpoint()
     numbered = lambda rows, copy: rows.withColumn(ROW, F.struct(f"{ROW}.id", f"{ROW}.hash", copy.cast("long").alias("copy")))

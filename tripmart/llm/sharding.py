@@ -9,17 +9,24 @@ as there are slots, however large the data.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import own_names
+from tripmart.sources.tables import shared_folder
+
 SLOTS = 4096
 
 MAP_COLUMNS = "version int, slot int, shard int"
 
 
 def with_slots(docs: DataFrame, row_id: str = "doc_id", slots: int = SLOTS, name: str = "slot") -> DataFrame:
-    """Add each record's virtual slot, a hash of its id; records without an id share one."""
-    return docs.withColumn(name, F.pmod(F.xxhash64(F.col(row_id)), F.lit(slots)).cast("int"))
+    """Add each record's virtual slot, a hash of its id; records without an id are dealt out by their place in the input."""
+    place = F.when(F.col(row_id).isNull(), F.xxhash64(F.monotonically_increasing_id()))
+    return docs.withColumn(name, F.pmod(F.coalesce(place, F.xxhash64(F.col(row_id))), F.lit(slots)).cast("int"))
 
 
 def even_out(shard_of: dict[int, int], load: dict[int, int], shards: int) -> dict[int, int]:
@@ -67,17 +74,38 @@ def rebalance(maps: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFrame:
     return slot_map(maps.sparkSession, version + 1, even_out(shard_of, load, shards))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, row_id: str = "doc_id", size: str = "size", slots: int = SLOTS) -> DataFrame:
+def stored_map(spark: SparkSession, path: str, loads: DataFrame, shards: int, slots: int) -> DataFrame:
+    """The next version of the map kept at ``path``, added to the versions there.
+
+    Its first version deals the slots out in turn; each later one edits the one before.
+    """
+    try:
+        maps = spark.read.schema(MAP_COLUMNS).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        maps = slot_map(spark, 1, {s: s % shards for s in range(slots)})
+        maps.write.parquet(path)
+    current = rebalance(maps, loads, shards)
+    current.write.mode("append").parquet(path)
+    return current
+
+
+def shard_by_bytes(docs: DataFrame, shards: int, row_id: str = "doc_id", size: str = "size", slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``slot``, the record's place in its shard, gapless from 0.
 
     The first map deals slots out in turn, and its second version evens out the
-    bytes. Places follow the virtual slots, then ids and sizes, so each slot is
-    numbered by itself. An empty table stays empty.
+    bytes. With a path for ``maps``, all versions are stored there, and another
+    run edits the last, so that few records move. Places follow the virtual
+    slots, then ids and sizes, so each slot is numbered by itself. Input columns
+    with the names of the new ones give way. An empty table stays empty.
     """
+    docs, (row_id, size), named = own_names(docs.drop(*({"virtual_slot", "shard", "slot"} - {row_id, size})), row_id, size)
     placed = with_slots(docs, row_id, slots, "virtual_slot").checkpoint()
     loads = placed.groupBy(F.col("virtual_slot").alias("slot")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows")).checkpoint()
-    first = slot_map(docs.sparkSession, 1, {s: s % shards for s in range(slots)})
-    current = rebalance(first, loads, shards)
+    if maps is None:
+        maps = f"{shared_folder(docs.sparkSession)}/slot-maps-{uuid.uuid4().hex}"
+    current = stored_map(docs.sparkSession, maps, loads, shards, slots)
 
     earlier = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = current.join(loads, "slot").select(
@@ -85,4 +113,5 @@ def shard_by_bytes(docs: DataFrame, shards: int, row_id: str = "doc_id", size: s
     )
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(row_id, size))
     # One row per virtual slot at most.
-    return placed.withColumn("_place", place).join(F.broadcast(offsets), "virtual_slot").withColumn("slot", F.col("before") + F.col("_place") - 1).drop("_place", "before")
+    numbered = placed.withColumn("_place", place).join(F.broadcast(offsets), "virtual_slot").withColumn("slot", F.col("before") + F.col("_place") - 1)
+    return named(numbered.drop("_place", "before"))

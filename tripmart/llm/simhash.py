@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.rows import ROW, in_small_batches, row_key, tell_apart
+from tripmart.llm.rows import ROW, in_small_batches, own_names, row_key, tell_apart
 
 SEED = 42
 
@@ -60,14 +60,18 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """The row key and ``fingerprint`` (signed 64 bits) of every document."""
+    return fingerprints_by_key(docs.select(row_key(row_id, text), F.col(f"`{text}`").alias("text")), "text", shingle)
+
+
+def fingerprints_by_key(keyed: DataFrame, text: str, shingle: int) -> DataFrame:
+    """The same for rows that have a key already."""
 
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([simhash(t, shingle) for t in batch], dtype="int64")
 
-    key = F.col(ROW) if ROW in docs.columns else row_key(row_id, text)
-    return in_small_batches(docs).select(key, of(F.col(text)).alias("fingerprint"))
+    return in_small_batches(keyed).select(ROW, of(F.col(text)).alias("fingerprint"))
 
 
 @cache
@@ -148,7 +152,12 @@ def near_duplicate_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "
     ``root`` names the group by its smallest fingerprint. Texts without words
     all have fingerprint 0, so they belong to one group.
     """
-    marked = fingerprints(docs, row_id, text, shingle).checkpoint()
+    return grouped(fingerprints(docs, row_id, text, shingle), distance)
+
+
+def grouped(marked: DataFrame, distance: int) -> DataFrame:
+    """The groups of rows with a key and a fingerprint."""
+    marked = marked.checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min(f"{ROW}.id").alias("first")).checkpoint()
     linked = components(fingerprint_links(distinct, distance))
     roots = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
@@ -163,8 +172,9 @@ def keep_one_per_group(docs: DataFrame, row_id: str = "doc_id", text: str = "tex
     A document without an id stays only where its whole group has none. Of rows
     that share both id and text, one stays at most.
     """
-    keyed = tell_apart(docs, row_id, text)
-    groups = near_duplicate_groups(keyed, row_id, text, shingle, distance)
+    plain, (row_id, text), named = own_names(docs, row_id, text)
+    keyed = tell_apart(plain, row_id, text)
+    groups = grouped(fingerprints_by_key(keyed, text, shingle), distance)
     first = F.min(F.struct(F.col(f"{ROW}.id").isNull(), F.col(ROW))).alias("first")
     stay = groups.groupBy("root").agg(first).select(f"first.{ROW}")
-    return keyed.join(stay, ROW, "left_semi").drop(ROW)
+    return named(keyed.join(stay, ROW, "left_semi").drop(ROW))

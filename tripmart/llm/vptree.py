@@ -64,11 +64,12 @@ def search(tree: dict, queries: np.ndarray, k: int, factor: float = 1.0) -> tupl
             return
         if len(node) == 1:
             found = queries[q] @ vectors[node[0]].T
-            some = found.max(axis=1) > best[q, -1]
+            some = found.max(axis=1) >= best[q, -1]
             q, found = q[some], found[some]
             score = np.c_[best[q], found]
             row = np.c_[rows[q], np.broadcast_to(node[0], found.shape)]
-            top = np.argsort(-score, axis=1, kind="stable")[:, :k]
+            # Vectors stand in the order of their smallest ids, so equal scores go to the smaller id.
+            top = np.lexsort((row, -score), axis=1)[:, :k]
             best[q], rows[q] = np.take_along_axis(score, top, 1), np.take_along_axis(row, top, 1)
             return
         vantage, *halves = node
@@ -85,7 +86,7 @@ def search(tree: dict, queries: np.ndarray, k: int, factor: float = 1.0) -> tupl
 
 
 def tree_index(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedding", most: int = 20) -> DataFrame:
-    """One tree per row, with ``size`` (of its vectors), ``shard`` and ``shards``.
+    """One tree per row, with ``size`` (of its vectors), ``shard``, ``shards`` and ``most``.
 
     ``most`` bounds the neighbours that a search may ask for: of equal vectors,
     the smallest ids answer, so one more than that many are kept.
@@ -100,11 +101,12 @@ def tree_index(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedd
     length = float(longest or 0.0) ** 0.5
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.iloc[np.argsort(rows["ids"].str[0].to_numpy(), kind="stable")]
         tree = grow(np.stack(rows["v"].to_numpy()), length) | {"ids": rows["ids"].tolist()}
-        return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "shards": [shards], "tree": [pickle.dumps(tree)]})
+        return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "shards": [shards], "most": [most], "tree": [pickle.dumps(tree)]})
 
     placed = distinct.select("v", "ids", F.size("v").alias("size"), F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int").alias("shard"))
-    return placed.groupBy("size", "shard").applyInPandas(build, "size int, shard int, shards int, tree binary").checkpoint()
+    return placed.groupBy("size", "shard").applyInPandas(build, "size int, shard int, shards int, most int, tree binary").checkpoint()
 
 
 def searcher(k: int, factor: float, id_type: str) -> tuple[Callable, str]:
@@ -132,7 +134,10 @@ def nearest(index: DataFrame, queries: DataFrame, row_id: str = "vec_id", vector
     """
     asked = usable(queries, row_id, vector).checkpoint()
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    shards = (index.agg(F.max("shards")).first()[0] or 1) - 1
+    shards, most = index.agg(F.max("shards"), F.min("most")).first()
+    if most is not None and k > most:
+        raise ValueError(f"this index answers for up to {most} neighbours, not {k}")
+    shards = (shards or 1) - 1
     every = lambda last, name: F.explode(F.sequence(F.lit(0), F.lit(last))).alias(name)
     place = ["size", "shard", "block"]
     trees = index.select("size", "shard", "tree", every(blocks - 1, "block"))
