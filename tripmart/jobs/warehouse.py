@@ -132,7 +132,7 @@ def warehouse_versions(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_with_prior(spark, folder)
     load_in_order(wh, staged(spark, folder))
     given = F.create_map(*[F.lit(name) for pair in PRIOR_STAR.items() for name in pair])
-    return wh.version_sizes().select("version", F.col("batch").alias("source_file"), given["table_name"].alias("table_name"), "row_count")
+    return wh.version_sizes().select("version", F.col("batch").alias("source_file"), given[F.col("table_name")].alias("table_name"), "row_count")
 
 
 def report_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.operators.lookups import value_range, within
+from tripmart.plans.loads import BatchLoad
 from tripmart.sources import csv
 from tripmart.sources.tables import Warehouse
 
@@ -90,3 +91,19 @@ def ingest_folder(wh: Warehouse, folder: str) -> IngestCounts:
     if not paths:
         return IngestCounts(0, 0, 0, 0)
     return ingest_lines(wh, csv.index_lines(wh.spark, paths, base_path=folder))
+
+
+def load_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """Take a folder of trip CSV files all the way into the star; returns the new fact rows.
+
+    The lines of all files that the star has not taken yet are one batch, and
+    their names are committed with it: a second run over the same files adds
+    nothing, not even rides without an id.
+    """
+    ingest_folder(wh, folder)
+    wh.create_star()
+    files = wh.read("stg_csv_files", ["file_name"]).join(wh.read("loaded_files"), "file_name", "left_anti").distinct().checkpoint()
+    rows = wh.read("stg_csv_trips").join(files, "file_name", "left_semi")
+    raw = rows.select(*schemas.TRIP_COLUMNS, F.col("file_name").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    _, written = BatchLoad(wh, raw, files=files).run()
+    return written["fact_trip"]

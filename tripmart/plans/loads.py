@@ -69,7 +69,8 @@ def quarantine_conflicts(candidates: DataFrame, stored_fact: DataFrame | None, s
         hit = stored_fact.where(within("start_time_key", span)).select(*keys).join(maybe, keys, "left_semi").distinct()
         clashes = clashes.unionByName(single.join(hit, keys, "left_semi").select("ride_id"))
     pk_conflicts = clashes.distinct().select("ride_id", F.lit("primary_key").alias("reason"))
-    quarantined = ride_conflicts.unionByName(pk_conflicts)
+    # Rows without a ride id conflict with no other.
+    quarantined = ride_conflicts.unionByName(pk_conflicts).where("ride_id IS NOT NULL")
     clean = single.join(pk_conflicts.select("ride_id"), "ride_id", "left_anti")
     return Quarantine(clean=clean, quarantined=quarantined)
 
@@ -184,12 +185,16 @@ def plan_in_memory(raw: DataFrame, stored: dict[str, DataFrame] | None = None, n
 
 @dataclass
 class BatchLoad:
-    """A staged batch loaded onto the star stored in a :class:`Warehouse`."""
+    """A staged batch loaded onto the star stored in a :class:`Warehouse`.
+
+    ``files``, if given, has the names of the files that the batch came from, to be listed as loaded.
+    """
 
     warehouse: Warehouse
     raw: DataFrame
     normalize: bool = True
     batch: str | None = None
+    files: DataFrame | None = None
 
     def __post_init__(self):
         self.warehouse.create_star()
@@ -234,6 +239,8 @@ class BatchLoad:
         self.append_dimensions()
         plan = self.plan()
         written = self.append_fact(plan)
+        if self.files is not None:
+            self.warehouse.append("loaded_files", self.files)
         self.load.counts |= {
             "stations_seen": observed(self.delta.stations_seen, "stations"),
             "rides_rejected": observed(plan.rides_rejected, "rides"),

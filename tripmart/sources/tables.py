@@ -252,7 +252,7 @@ class Warehouse:
 
     def drop_star(self) -> None:
         """Drop the fact first, then the dimensions and staging, then the loads' side tables."""
-        self.drop([*DROP_ORDER, "fact_rejects", "fact_quarantine", "loaded_rides", "trip_totals", "load_log"])
+        self.drop([*DROP_ORDER, "fact_rejects", "fact_quarantine", "loaded_rides", "loaded_files", "trip_totals", "load_log"])
         self.loads, self.current = None, None
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:

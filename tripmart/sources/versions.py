@@ -32,6 +32,7 @@ LOG = T.StructType(
     ]
 )
 
+FILES = T.StructType([T.StructField("file_name", T.StringType())])
 LEDGER = T.StructType([T.StructField("ride_id", T.StringType())])
 TOTALS = T.StructType(
     [
@@ -50,6 +51,7 @@ VERSIONED = {name: schema for name, (schema, _) in schemas.STAR.items()} | {
     "fact_quarantine": schemas.FACT_QUARANTINE,
     "loaded_rides": LEDGER,
     "trip_totals": TOTALS,
+    "loaded_files": FILES,
 }
 BY_MONTH = {"dim_time", "fact_trip"}
 
