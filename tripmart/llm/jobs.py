@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, html, licenses, lines, mixing, passages, quality, resampling, sharding, simhash, vptree, whitening
+from tripmart.llm import bpe, html, licenses, lines, mixing, passages, quality, resampling, secrets, sharding, simhash, vptree, whitening
 from tripmart.llm.rows import ROW
 from tripmart.sources.tables import read_parquet_table
 
@@ -80,6 +80,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", "score")
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate in the documents with the verdict of a forest trained on those that their surroundings label."""
+    found = secrets.find_candidates(documents(spark, folder)).checkpoint()
+    judged = secrets.SecretFilter.train(found.withColumn("label", secrets.evidence())).judge(found)
+    return judged.select(F.col("id").alias("doc_id"), "start", "candidate", "probability", "is_secret")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = read_parquet_table(spark, folder, "pages").select("page_id", "url", html.extracted_text().alias("text"))

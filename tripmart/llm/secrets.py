@@ -1,11 +1,12 @@
 """Secret scan with a random forest that removes false positives.
 
-Long tokens with a digit in them are candidates, and so is whatever is assigned
-to a credential's name, however short. Most are harmless: card or
-order numbers, checksums, names with numbers. A random forest tells secrets from
-the rest by the candidate's length, how its characters change kind, how much of
-it dictionary words cover, the path it was found under, and the words beside it.
-It is trained from findings that people or rules have labelled.
+Long tokens with a digit in them are candidates, and so are passwords in URLs and
+whatever is assigned to a credential's name, however short. Most are harmless:
+card or order numbers, checksums, names with numbers. A random forest tells
+secrets from the rest by the candidate's length, how its characters change kind,
+how much of it dictionary words cover, the path it was found under, and the words
+beside it. It is trained from findings that people have labelled, or that
+``evidence`` labels where the text around them leaves no doubt.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.rows import in_small_batches
@@ -31,8 +32,21 @@ ASSIGNED = (
     r"(?i)(?:token|secret|password|passwd|pwd|passphrase|credentials?|(?:api|access|private|secret)[_-]?key)"
     r"[\"']?[ \t]*(?:=>|=+|:=?(?!:))[ \t]*"
 )
-NAMED = re.compile(ASSIGNED + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
+# The part of a URL before the password in it, as in postgres://user:password@host.
+URL_USER = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@\"']*:"
+URL_PASSWORD = URL_USER + r"([^\s/?#\"']+)@"
+# A sentence that goes on, or ends, after a colon: "Forgot your password: click here."
+SENTENCE = r"(?<=:[ \t])[^\W\d_]++(?:[.!?](?!\S)|,?[ \t]+[^\W\d_]++(?![\w-]*[ \t]*[:=]))"
+NAMED = re.compile(
+    rf"""{ASSIGNED}(?!["']?{URL_PASSWORD.replace("(", "(?:")})(?:"([^"\n]+)"|'([^'\n]+)'|(?!{SENTENCE})([^\s"']\S*))|{URL_PASSWORD}"""
+)
 WORD = re.compile(r"[^\W\d_]+")
+
+# What stands in place of a value: a literal of a programming language, a placeholder, a call or an index.
+CODE = r"(?i)^(?:null|none|true|false|[$<{].*|.*[(\[].*[)\]]?)$"
+PLAIN_WORDS = r"^(?:\p{Lu}?\p{Ll}+|\p{Lu}+)(?:[ '-]\p{L}+)*[.!?]?$"
+HARMLESS_NAME = r"(?i)\b(?:checksum|sha\d*|md5|digest|commit|uuid|order|invoice|card|phone|isbn)\b[^\n]{0,12}$"
+
 CONTEXT = 48
 KINDS = 5
 HASHED_WORDS = 32
@@ -53,7 +67,7 @@ def spans(text: str) -> Iterator[tuple[int, int]]:
                 name = LEADING_NAME.match(c[0])
                 yield c.start() + (name.end() if name else 0), c.end()
         if m:
-            value = m[m.lastindex] if m.lastindex < 3 else m[3].rstrip(",;.)]}\"'")
+            value = m[3].rstrip(",;.)]}\"'") if m.lastindex == 3 else m[m.lastindex]
             done = m.start(m.lastindex) + len(value)
             if value:
                 yield m.start(m.lastindex), done
@@ -79,6 +93,24 @@ def find_candidates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     return chosen.mapInPandas(scan, f"id {kind}, path string, start int, candidate string, before string, after string")
 
 
+def evidence() -> Column:
+    """1 for secrets, 0 for harmless findings, null where the text around a finding does not tell.
+
+    Values of a credential's name and passwords in URLs are secrets, but for code
+    and placeholders in their place. Ordinary words there may be either, so they
+    get no label. Plain numbers are harmless, and so is what follows the name of
+    a checksum or number.
+    """
+    found, before = F.col("candidate"), F.col("before")
+    named = before.rlike(ASSIGNED + r"[\"']?$") | (before.rlike(URL_USER + "$") & F.col("after").startswith("@"))
+    quoted = before.rlike(r"[\"']$")
+    return (
+        F.when(named & found.rlike(PLAIN_WORDS) & (quoted | ~found.rlike(CODE)), None)
+        .when(named & (quoted | ~found.rlike(CODE)), 1)
+        .when(named | found.rlike(r"^[0-9-]+$") | before.rlike(HARMLESS_NAME), 0)
+    )
+
+
 def character_kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c in "abcdefABCDEF" else 2 if c.islower() else 3 if c.isupper() else 4
 
