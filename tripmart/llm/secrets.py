@@ -34,11 +34,11 @@ ASSIGNED = (
 )
 # The part of a URL before the password in it, as in postgres://user:password@host.
 URL_USER = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@\"']*:"
-URL_PASSWORD = URL_USER + r"([^\s/?#\"']+)@"
+URL_PASSWORD = r"[^\s/?#\"']+"
 # A sentence that goes on, or ends, after a colon: "Forgot your password: click here."
 SENTENCE = r"(?<=:[ \t])[^\W\d_]++(?:[.!?](?!\S)|,?[ \t]+[^\W\d_]++(?![\w-]*[ \t]*[:=]))"
 NAMED = re.compile(
-    rf"""{ASSIGNED}(?!["']?{URL_PASSWORD.replace("(", "(?:")})(?:"([^"\n]+)"|'([^'\n]+)'|(?!{SENTENCE})([^\s"']\S*))|{URL_PASSWORD}"""
+    rf"""{ASSIGNED}(?!["']?{URL_USER}{URL_PASSWORD}@)(?:"([^"\n]+)"|'([^'\n]+)'|(?!{SENTENCE})([^\s"']\S*))|{URL_USER}({URL_PASSWORD})@"""
 )
 WORD = re.compile(r"[^\W\d_]+")
 
