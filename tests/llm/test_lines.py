@@ -27,9 +27,7 @@ def test_runs_equal_a_plain_search(make_docs):
     docs = [(i, "\n".join(x for _ in range(rnd.randrange(1, 5)) for x in [*rnd.choice(runs), f"own {rnd.randrange(40)}"])) for i in range(40)]
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(make_docs(docs), min_words=8).collect()}
     want = brute(docs, 8)
-    differ = {i for i in want if got[i] != want[i]}
-    assert not {i for i in differ if len(got[i]) > len(want[i])}, "a repeated run was left"
-    assert len(differ) <= 2
+    assert got == want
 
 
 def test_a_shared_passage_stays_once_and_short_lines_stay(make_docs):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import look_up
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every node that has a link.
@@ -15,13 +17,16 @@ def components(links: DataFrame) -> DataFrame:
     learns whether any label changed.
     """
     both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    state = both.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node")).checkpoint()
-    changed = True
+    # ``_n`` counts a node's links.
+    state = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("_n")).withColumn("root", F.col("node")).checkpoint()
+    total, changed = both.count(), True
     while changed:
-        near = both.join(state, both.b == state.node).groupBy("a").agg(F.min("root").alias("near"))
-        nearer = state.join(near, state.node == near.a, "left").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = nearer.select(F.col("node").alias("via"), F.col("root").alias("far"))
-        state = nearer.join(jump, nearer.root == jump.via).select("node", "old", F.least("root", "far").alias("root")).checkpoint()
+        near = look_up(both, state.withColumnRenamed("node", "b"), ["b"], ["a"], total).groupBy("a").agg(F.min("root").alias("near"))
+        nearer = state.join(near, state.node == near.a, "left").select("node", F.col("_n").alias("links"), F.col("root").alias("old"), F.least("root", "near").alias("root"))
+        nearer = nearer.checkpoint()
+        used = nearer.groupBy(F.col("root").alias("via")).agg(F.count(F.lit(1)).alias("_n"))
+        jump = nearer.select(F.col("node").alias("via"), F.col("root").alias("far")).join(used, "via").withColumnRenamed("via", "root")
+        state = look_up(nearer, jump, ["root"], ["node"], total).select("node", F.col("links").alias("_n"), "old", F.least("root", "far").alias("root")).checkpoint()
         changed = bool(state.where("old <> root").take(1))
-        state = state.select("node", "root")
-    return state
+        state = state.drop("old")
+    return state.drop("_n")

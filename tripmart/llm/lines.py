@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.rows import ROW, in_small_batches, own_names, tell_apart
+from tripmart.llm.rows import ROW, in_small_batches, look_up, own_names, tell_apart
 from tripmart.operators.keys import dense_keys
 
 MIN_WORDS = 25
@@ -70,13 +70,16 @@ def numbered_lines(keyed: DataFrame, text: str, min_words: int) -> DataFrame:
     return keyed.mapInArrow(split, f"{ROW} {kind}, at int, hash_1 long, hash_2 long, run_from int, run_to int")
 
 
-def rank_repeated(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Add ``rank``, the order of ``by`` among its distinct values; rows whose values occur once drop out."""
-    repeated = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return rows.join(dense_keys(repeated, "rank", by, scalable=True), by).drop(*by)
+def rank_repeated(rows: DataFrame, by: list[str], total: int) -> DataFrame:
+    """Add ``rank``, the order of ``by`` among its distinct values; rows whose values occur once drop out.
+
+    There are at most ``total`` rows.
+    """
+    repeated = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return look_up(rows, dense_keys(repeated, "rank", by, scalable=True), by, [ROW, "at"], total).drop(*by)
 
 
-def suffix_ranks(lines: DataFrame, most_lines: int) -> DataFrame:
+def suffix_ranks(lines: DataFrame, most_lines: int, total: int) -> DataFrame:
     """``level``, ``rank`` per line that starts a repeated run of ``2 ** level`` lines, up to ``most_lines``."""
     along = Window.partitionBy(ROW).orderBy("at")
     ranks = lines.select(ROW, "at", "rank")
@@ -85,7 +88,7 @@ def suffix_ranks(lines: DataFrame, most_lines: int) -> DataFrame:
         on = F.max("rank").over(along.rangeBetween(2**level, 2**level))
         pairs = ranks.withColumn("next", on).where("next IS NOT NULL").withColumnRenamed("rank", "this")
         level += 1
-        ranks = rank_repeated(pairs, ["this", "next"]).checkpoint()
+        ranks = rank_repeated(pairs, ["this", "next"], total).checkpoint()
         every = every.union(ranks.select(ROW, "at", "rank", F.lit(level)))
     return every
 
@@ -103,8 +106,9 @@ def repeated_runs(docs: DataFrame, row_id: str = "doc_id", text: str = "text", m
 def repeated_runs_by_key(keyed: DataFrame, text: str, min_words: int) -> DataFrame:
     """The same for rows that have a key already."""
     lines = numbered_lines(keyed, text, min_words).checkpoint()
-    repeated = rank_repeated(lines, ["hash_1", "hash_2"]).checkpoint()
-    ranks = suffix_ranks(repeated, min_words)
+    total = lines.count()
+    repeated = rank_repeated(lines, ["hash_1", "hash_2"], total).checkpoint()
+    ranks = suffix_ranks(repeated, min_words, total)
 
     runs = repeated.select(ROW, F.col("at").alias("begin"), F.col("run_from").alias("n")).union(
         repeated.select(ROW, F.col("at") - F.col("run_to") + 1, "run_to")
@@ -115,8 +119,8 @@ def repeated_runs_by_key(keyed: DataFrame, text: str, min_words: int) -> DataFra
     named = runs.join(head, [ROW, "begin", "level"]).withColumn("tail_at", F.expr("begin + n - CAST(power(2, level) AS INT)"))
     named = named.join(tail, [ROW, "tail_at", "level"]).select(ROW, "begin", "n", "head", "tail").checkpoint()
 
-    first = named.groupBy("n", "head", "tail").agg(F.min(F.struct(ROW, "begin")).alias("first"), F.count(F.lit(1)).alias("copies"))
-    later = named.join(first.where("copies > 1").drop("copies"), ["n", "head", "tail"])
+    first = named.groupBy("n", "head", "tail").agg(F.min(F.struct(ROW, "begin")).alias("first"), F.count(F.lit(1)).alias("_n"))
+    later = look_up(named, first.where("_n > 1"), ["n", "head", "tail"], [ROW, "begin"], total)
     same = F.col(ROW) == F.col(f"first.{ROW}")
     begin = F.when(same, F.greatest("begin", F.col("first.begin") + F.col("n"))).otherwise(F.col("begin"))
     return later.select(ROW, begin.alias("begin"), (F.col("begin") + F.col("n")).alias("end")).where("begin < end")

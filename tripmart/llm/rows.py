@@ -38,6 +38,23 @@ def small(table: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+def look_up(rows: DataFrame, table: DataFrame, by: list[str], spread_by: list[str], total: int) -> DataFrame:
+    """Join rows to a table with one row per key, evenly even where one key has a third of the rows.
+
+    ``table`` holds in ``_n`` how many of the ``total`` rows have its key. Keys
+    with over a ten-thousandth of them are ten thousand at most, so those are
+    broadcast, and their rows are dealt out by ``spread_by``; the rest is joined
+    by key. Rows without a match drop out.
+    """
+    often = max(100, total // 10_000)
+    found = F.struct(*(c for c in table.columns if c not in (*by, "_n")))
+    hot = table.where(F.col("_n") > often).select(*by, found.alias("_hot"))
+    cold = table.where(F.col("_n") <= often).select(*by, F.lit(0).alias("_deal"), found.alias("_cold"))
+    deal = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(*spread_by), F.lit(1_000_000)))
+    joined = rows.join(F.broadcast(hot), by, "left").withColumn("_deal", deal).join(cold, [*by, "_deal"], "left")
+    return joined.withColumn("_found", F.coalesce("_hot", "_cold")).where("_found IS NOT NULL").select(*rows.columns, "_found.*")
+
+
 def tell_apart(docs: DataFrame, row_id: str, text: str) -> DataFrame:
     """The same rows with a key of their own in ``ROW``: id, hash of the text, and ``copy``.
 

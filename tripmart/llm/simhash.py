@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.rows import ROW, in_small_batches, own_names, row_key, tell_apart
+from tripmart.llm.rows import ROW, in_small_batches, look_up, own_names, row_key, tell_apart
 
 SEED = 42
 
@@ -158,12 +158,13 @@ def near_duplicate_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "
 def grouped(marked: DataFrame, distance: int) -> DataFrame:
     """The groups of rows with a key and a fingerprint."""
     marked = marked.checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min(f"{ROW}.id").alias("first")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min(f"{ROW}.id").alias("first"), F.count(F.lit(1)).alias("documents")).checkpoint()
     linked = components(fingerprint_links(distinct, distance))
-    roots = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = roots.join(smallest, "root").select("fingerprint", "root", "component_id")
-    return marked.join(named, "fingerprint").select(ROW, "fingerprint", "root", "component_id")
+    roots = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", "documents", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("_n"))
+    named = look_up(roots, smallest, ["root"], ["fingerprint"], distinct.count())
+    named = named.select("fingerprint", "root", "component_id", F.col("documents").alias("_n"))
+    return look_up(marked, named, ["fingerprint"], [ROW], marked.count()).select(ROW, "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, row_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
