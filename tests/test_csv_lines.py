@@ -115,3 +115,28 @@ def test_a_run_stopped_between_appends_is_finished_by_the_next(spark, appends, m
     assert ingest_folder(stopped, folder).files == 0
     for t in tables:
         assert sorted(map(str, stopped.read(t).collect())) == sorted(map(str, whole.read(t).collect()))
+
+
+def test_a_stopped_run_keeps_the_files_it_finished(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="trip-csv-")
+    for name in "abcde":
+        write_file(folder, f"{name}.csv", LINES)
+    # Spark leaves empty files out of its listings.
+    write_file(folder, "aa.csv", [])
+    wh, read = Warehouse.scratch(spark), []
+    index = trip_csv.index_lines
+
+    def stop_at_third(spark, paths, base_path=None):
+        if len(read) == 2:
+            raise InterruptedError
+        read.append(sorted(p.rsplit("/", 1)[1] for p in paths))
+        return index(spark, paths, base_path)
+
+    monkeypatch.setattr(trip_csv, "index_lines", stop_at_third)
+    with pytest.raises(InterruptedError):
+        ingest_folder(wh, folder, files_at_once=2)
+    assert read == [["a.csv", "b.csv"], ["c.csv", "d.csv"]]
+    monkeypatch.undo()
+    assert ingest_folder(wh, folder, files_at_once=2).read == len(LINES)
+    staged = wh.read("stg_csv_trips").select("file_name", "line_no")
+    assert {r.file_name for r in staged.collect()} == {f"{n}.csv" for n in "abcde"} and staged.count() == staged.distinct().count()

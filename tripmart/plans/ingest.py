@@ -9,7 +9,7 @@ nothing is lost or loaded twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ CSV_FILES = T.StructType(
     ]
 )
 
+# Files that one step of an ingest reads together: enough to keep a large cluster busy.
+FILES_AT_ONCE = 10_000
+
 
 @dataclass
 class IngestCounts:
@@ -79,18 +82,21 @@ def ingest_lines(wh: Warehouse, numbered: csv.NumberedLines) -> IngestCounts:
     return IngestCounts(*(int(v or 0) for v in totals))
 
 
-def ingest_folder(wh: Warehouse, folder: str) -> IngestCounts:
-    """Load the files under ``folder`` that are not recorded yet.
+def ingest_folder(wh: Warehouse, folder: str, files_at_once: int = FILES_AT_ONCE) -> IngestCounts:
+    """Load the files under ``folder`` that are not recorded yet, so many at once, in order of their names.
 
-    The list of file paths is collected to the driver, which lists them anyway
-    to plan the scan.
+    Each group of files is recorded before the next one starts, so a stopped run
+    keeps what it finished. Only one group's paths are on the driver at a time.
     """
     ensure_tables(wh)
     pending = csv.list_files(wh.spark, folder).join(wh.read("stg_csv_files", ["file_name"]), "file_name", "left_anti")
-    paths = [r["path"] for r in pending.select("path").collect()]
-    if not paths:
-        return IngestCounts(0, 0, 0, 0)
-    return ingest_lines(wh, csv.index_lines(wh.spark, paths, base_path=folder))
+    pending = pending.groupBy("file_name").agg(F.collect_set("path").alias("paths")).checkpoint()
+    counts, group = IngestCounts(0, 0, 0, 0), pending.orderBy("file_name").limit(files_at_once).collect()
+    while group:
+        loaded = ingest_lines(wh, csv.index_lines(wh.spark, [p for r in group for p in r.paths], base_path=folder))
+        counts = IngestCounts(*(a + b for a, b in zip(astuple(counts), astuple(loaded))))
+        group = pending.where(F.col("file_name") > group[-1].file_name).orderBy("file_name").limit(files_at_once).collect()
+    return counts
 
 
 def load_folder(wh: Warehouse, folder: str) -> DataFrame:
