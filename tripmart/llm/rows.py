@@ -49,7 +49,8 @@ def look_up(rows: DataFrame, table: DataFrame, by: list[str], spread_by: list[st
     often = max(100, total // 10_000)
     found = F.struct(*(c for c in table.columns if c not in (*by, "_n")))
     hot = table.where(F.col("_n") > often).select(*by, found.alias("_hot"))
-    cold = table.where(F.col("_n") <= often).select(*by, F.lit(0).alias("_deal"), found.alias("_cold"))
+    # Always 0, but not a literal: Spark would drop that from the join's keys, and deal rows out by ``by`` alone.
+    cold = table.where(F.col("_n") <= often).select(*by, F.least("_n", F.lit(0)).cast("int").alias("_deal"), found.alias("_cold"))
     deal = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(*spread_by), F.lit(1_000_000)))
     joined = rows.join(F.broadcast(hot), by, "left").withColumn("_deal", deal).join(cold, [*by, "_deal"], "left")
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).where("_found IS NOT NULL").select(*rows.columns, "_found.*")
