@@ -5,6 +5,7 @@ from tripmart.functions.codes import code_strict_int, code_strip_dot, code_trunc
 from tripmart.functions.coordinates import repair_coordinate, scale_microdegrees
 from tripmart.functions.timestamps import (
     calendar_parts,
+    epoch_seconds,
     parse_timestamp_lenient,
     parse_timestamp_strict,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "code_strict_int",
     "code_strip_dot",
     "code_truncate",
+    "epoch_seconds",
     "lower_category",
     "parse_timestamp_lenient",
     "parse_timestamp_strict",

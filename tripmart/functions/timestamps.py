@@ -62,3 +62,10 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
         "minute": F.minute(t),
         "second": F.second(t),
     }
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds, with their fraction, from the start of 1970 to a zone-less time, whatever the session's time zone."""
+    ts = _text(ts)
+    minutes = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60 + F.date_part(F.lit("SECOND"), ts)

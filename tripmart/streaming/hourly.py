@@ -1,65 +1,73 @@
 """Rides per start hour and start station, counted as rows arrive.
 
 A row counts if it arrives at most ``allowed_lateness_hours`` after its hour
-ends, judged by its own arrival time. No other row has a say: a start time far
-in the future, as a typing error may leave it, opens a window of its own and
-closes none.
+ends, judged by its own arrival time. The watermark follows arrival times too,
+so a start time far in the future, as a typing error may leave it, opens a
+window of its own and closes none.
 
-Counted rides are kept in a table, each once per window and station. A batch
-replayed after a restart finds its rides there and adds nothing.
+Spark's state store holds the rides of each open window. Once no row can count
+for a window any more, its count is written and its rides are forgotten. Rows
+are expected in order of arrival, give or take ``DISORDER``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tripmart.functions import parse_timestamp_lenient
-from tripmart.operators.lookups import value_range, within
-from tripmart.sources.tables import Warehouse
-
-HOURLY_RIDES = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("station_code", T.StringType()),
-        T.StructField("ride_id", T.StringType()),
-    ]
-)
-
-
-def hour_start(ts: F.Column) -> F.Column:
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
-def count_arrivals(wh: Warehouse, batch: DataFrame, allowed_lateness_hours: int = 24) -> None:
-    """Store the rides of one micro-batch that count and are not stored yet."""
-    wh.create("hourly_rides", HOURLY_RIDES)
-    window = hour_start(parse_timestamp_lenient("started_at"))
-    deadline = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(allowed_lateness_hours + 1))
-    rides = (
-        batch.select(window.alias("window_start"), F.col("start_station_id").alias("station_code"), "ride_id", "received_at")
-        .where((F.col("received_at") <= deadline) & F.col("station_code").isNotNull())
-        .select(*HOURLY_RIDES.fieldNames())
-        .distinct()
-        .checkpoint()
-    )
-    # Only windows that the batch touches can hold its rides already; their range prunes the scan.
-    stored = wh.read("hourly_rides").where(within("window_start", value_range(rides, ["window_start"])))
-    wh.append_if_any("hourly_rides", rides.join(stored, HOURLY_RIDES.fieldNames(), "left_anti"))
+from tripmart.functions import epoch_seconds, parse_timestamp_lenient
 
+DISORDER = "1 hour"
+# Hours are numbered from the start of 1970, by the clock on the wall.
+COUNTS = "hour long, station_code string, rides long"
 
-def hourly_station_counts(wh: Warehouse) -> DataFrame:
-    """``window_start``, ``station_code`` and ``rides`` of every window with a counted ride."""
-    return wh.read("hourly_rides").groupBy("window_start", "station_code").agg(F.count(F.lit(1)).alias("rides"))
 
+def closed_windows(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
+    """A stream of ``hour``, ``station_code`` and ``rides``: each window once, when it can no longer change."""
+    open_hours = allowed_lateness_hours + 1
 
-def start_hourly_counts(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
-    """Count what has arrived, batch by batch, and stop."""
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _: count_arrivals(wh, df))
-        .trigger(availableNow=True)
-        .start()
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rides = set(state.get[0]) if state.exists else set()
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"hour": [key[0]], "station_code": [key[1]], "rides": [len(rides)]})
+            return
+        for batch in batches:
+            rides.update(batch["ride_id"])
+        state.update((sorted(rides),))
+        state.setTimeoutTimestamp((int(key[0]) + open_hours) * 3_600_000)
+
+    started = parse_timestamp_lenient("started_at")
+    rows = stream.select(
+        F.floor(epoch_seconds(started) / 3600).alias("hour"),
+        F.col("start_station_id").alias("station_code"),
+        "ride_id",
+        epoch_seconds("received_at").alias("received"),
     )
+    rows = rows.where((F.col("received") <= (F.col("hour") + open_hours) * 3600) & F.col("station_code").isNotNull() & F.col("ride_id").isNotNull())
+    timed = rows.withColumn("arrived", F.timestamp_seconds("received")).withWatermark("arrived", DISORDER)
+    groups = timed.select("hour", "station_code", "ride_id", "arrived").groupBy("hour", "station_code")
+    return groups.applyInPandasWithState(count, COUNTS, "rides array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def start_hourly_counts(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Count what has arrived, write the windows that have closed to ``folder``, and stop."""
+    counts = closed_windows(stream).writeStream.format("parquet").outputMode("append")
+    return counts.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(folder)
+
+
+def hourly_station_counts(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """``window_start``, ``station_code`` and ``rides`` of every window so far.
+
+    Closed windows come from ``folder``, open ones from the state of the stopped stream.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.selectExpr("key.hour", "key.station_code", "CAST(size(value.groupState.rides) AS long) AS rides")
+    counts = spark.read.schema(COUNTS).parquet(folder).unionByName(still_open)
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS int))")
+    return counts.select(start.alias("window_start"), "station_code", "rides")
