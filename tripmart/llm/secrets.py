@@ -37,9 +37,10 @@ URL_USER = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@\"']*:"
 URL_PASSWORD = r"[^\s/?#\"']+"
 # A sentence that goes on, or ends, after a colon: "Forgot your password: click here."
 SENTENCE = r"(?<=:[ \t])[^\W\d_]++(?:[.!?](?!\S)|,?[ \t]+[^\W\d_]++(?![\w-]*[ \t]*[:=]))"
-NAMED = re.compile(
-    rf"""{ASSIGNED}(?!["']?{URL_USER}{URL_PASSWORD}@)(?:"([^"\n]+)"|'([^'\n]+)'|(?!{SENTENCE})([^\s"']\S*))|{URL_USER}({URL_PASSWORD})@"""
-)
+VALUE = rf"""(?:"([^"\n]+)"|'([^'\n]+)'|(?!{SENTENCE})([^\s"']\S*))"""
+NAMED = re.compile(ASSIGNED + VALUE)
+# The same, and passwords in URLs; slower, so only for texts that hold a URL.
+NAMED_OR_IN_URL = re.compile(rf"""{ASSIGNED}(?!["']?{URL_USER}{URL_PASSWORD}@){VALUE}|{URL_USER}({URL_PASSWORD})@""")
 WORD = re.compile(r"[^\W\d_]+")
 
 # What stands in place of a value: a literal of a programming language, a placeholder, a call or an index.
@@ -61,7 +62,7 @@ DICTIONARY_WORDS = 5_000
 def spans(text: str) -> Iterator[tuple[int, int]]:
     """Where the candidates of a text begin and end, in order."""
     done = 0
-    for m in [*NAMED.finditer(text), None]:
+    for m in [*(NAMED_OR_IN_URL if "://" in text else NAMED).finditer(text), None]:
         for c in CANDIDATE.finditer(text, done, m.start() if m else len(text)):
             if any(map(str.isdigit, c[0])):
                 name = LEADING_NAME.match(c[0])
