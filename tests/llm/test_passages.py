@@ -50,3 +50,13 @@ def test_rows_that_share_an_id_and_odd_rows(make_docs, odd_docs, no_docs):
     odd = found(odd_docs)
     assert len(odd) == 7 and all(r[2] == 0 for r in odd if r[0] != 5)
     assert found(no_docs) == []
+
+
+def test_short_runs_of_one_pattern_repeat_themselves(make_docs):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(80):
+        around = "".join(rng.choice(list("abcdefghijklmnop"), rng.integers(0, 150)))
+        unit = "".join(rng.choice(list("-=*xyz"), rng.integers(1, 40)))
+        rows.append((i, around + (unit * 200)[: rng.integers(100, 100 + 3 * len(unit))] + around[::-1]))
+    assert found(make_docs(rows)) == sorted(plain_removal(rows, 100), key=repr)

@@ -70,11 +70,12 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Rows of text number, ``at`` (its first string), ``n`` (strings), name and hash of each segment.
+    """Rows of text number, ``at`` (its first string), ``n`` (strings), name, hash and ``recurs`` of each segment.
 
+    ``recurs`` is 1 if the segment may repeat a string of its own: the gram that names it is in it more than once.
     ``data`` holds all texts in a row and ``bounds`` where they begin and end.
     """
-    gram, out = gram_size(length), [np.zeros((5, 0), dtype="i8")]
+    gram, out = gram_size(length), [np.zeros((6, 0), dtype="i8")]
     width = length - gram + 1
     last = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     for first in range(0, len(data) - length + 1, STEP):
@@ -87,10 +88,13 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
         text = np.searchsorted(bounds, begins + first, side="right") - 1
         whole = begins + first < last[np.minimum(text, len(last) - 1)]
         begins, ends, text = begins[whole], ends[whole], text[whole]
+        # A string that begins with the gram is the last to hold it, unless the gram comes again.
+        leads = np.r_[0, np.cumsum(hashes[: len(names)] == names)]
+        recurs = leads[ends - 1] > leads[begins]
         sums = np.r_[np.uint64(0), np.cumsum(hashes * POWERS[: len(hashes)])]
         content = (sums[ends + width - 1] - sums[begins]) * INVERSE[begins]
         content = (content ^ (content >> np.uint64(31))) * SPREAD + (ends - begins).astype("u8")
-        out.append(np.stack([text, begins + first - bounds[text], ends - begins, names[begins].view("i8"), content.view("i8")]))
+        out.append(np.stack([text, begins + first - bounds[text], ends - begins, names[begins].view("i8"), content.view("i8"), recurs]))
     return np.concatenate(out, axis=1)
 
 
@@ -98,14 +102,15 @@ def table_rows(ids: pa.Array, copies: pa.Array, found: np.ndarray) -> tuple[pa.T
     """The segments of many texts as a table; ``known`` marks those that a segment of an earlier start equals."""
     place = np.empty(len(ids), dtype="i8")
     place[pc.sort_indices(pa.table([ids, copies], ["id", "copy"]), [("id", "ascending"), ("copy", "ascending")], null_placement="at_start")] = np.arange(len(ids))
-    text, at, n, name, content = found
+    text, at, n, name, content, recurs = found
     order = np.lexsort([at, place[text], content, name])
-    text, at, n, name, content = found[:, order]
+    text, at, n, name, content, recurs = found[:, order]
     known = np.zeros(len(text), dtype=bool)
     known[1:] = (name[1:] == name[:-1]) & (content[1:] == content[:-1])
     # Their name has served; any other spreads them over the tasks ahead.
     name = np.where(known, content ^ (at * 31 + text), name)
-    return pa.table([ids.take(pa.array(text)), copies.take(pa.array(text)), at.astype("i4"), n.astype("i4"), name, content, known], ["id", "copy", "at", "n", "name", "content", "known"])
+    columns = [ids.take(pa.array(text)), copies.take(pa.array(text)), at.astype("i4"), n.astype("i4"), name, content, recurs.astype(bool), known]
+    return pa.table(columns, ["id", "copy", "at", "n", "name", "content", "recurs", "known"])
 
 
 def named_segments(texts: DataFrame, length: int) -> DataFrame:
@@ -135,7 +140,7 @@ def named_segments(texts: DataFrame, length: int) -> DataFrame:
         yield from flush()
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"id {kind}, copy long, at int, n int, name long, content long, known boolean")
+    return texts.mapInArrow(scan, f"id {kind}, copy long, at int, n int, name long, content long, recurs boolean, known boolean")
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -277,9 +282,7 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
     # Dealt by name alone, so that both windows find their rows together.
     found = named_segments(texts, length).repartition("name").withColumn("known", F.col("known") | ~first)
     found = found.withColumn("different", F.sum(F.when(F.col("known"), 0).otherwise(1)).over(by_name))
-    # More strings in a row than one gram fits into: it recurs, so the segment may repeat itself.
-    recurs = F.col("n") > length - gram_size(length) + 1
-    found = found.where(F.col("known") | (F.col("different") > 1) | recurs).drop("content", "different").checkpoint()
+    found = found.where(F.col("known") | (F.col("different") > 1) | F.col("recurs")).drop("content", "different", "recurs").checkpoint()
     alike = found.where("known").select("id", "copy", F.col("at").alias("begin"), (F.col("at") + F.col("n") + length - 1).alias("end"))
 
     unsure = found.where("NOT known")
