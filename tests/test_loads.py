@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart import schemas
+from tripmart.jobs import warehouse
 from tripmart.plans.loads import BatchLoad
 from tripmart.sources.tables import Warehouse, prior_star, read_parquet_table
 
@@ -106,3 +107,17 @@ def test_batch_sequence_loads_each_ride_once_and_resumes(spark, small_dir):
     again = load_in_order(wh, raw).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, added))
     assert wh.read("fact_trip").count() == fact.count()
+
+
+def test_keys_are_found_when_joins_are_planned_anew(spark, small_dir):
+    # Joins begin as sort-merge joins, and adaptive execution turns them into broadcasts.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m", "spark.sql.unionOutputPartitioning": "true"}
+    want = warehouse.fact_trip_load(spark, small_dir).count()
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert warehouse.fact_trip_load(spark, small_dir).count() == want > 0
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
