@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 
 from compare import duck, rows_of
-from conftest import data_root
 from tripmart.jobs import staging, warehouse
 from tripmart.jobs.sql_common import ENDED, STARTED
 from tripmart.schemas import TRIP_COLUMNS
@@ -14,7 +13,7 @@ from tripmart.schemas import TRIP_COLUMNS
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
 def folder(request):
-    return os.path.join(data_root(), request.param)
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def test_distinct_rides_per_file_are_within_a_twentieth(spark, folder):

@@ -7,7 +7,7 @@ import pytest
 from tripmart import schemas
 from tripmart.plans.loads import load_in_order
 from tripmart.sources.tables import Warehouse
-from tripmart.streaming.hourly import count_arrivals, hourly_station_counts
+from tripmart.streaming.hourly import hourly_station_counts, start_hourly_counts
 from tripmart.streaming.warehouse import load_stream_batch
 
 T0 = datetime.datetime(2025, 3, 1, 12)
@@ -69,13 +69,14 @@ def test_batch_sequence_and_stream_stopped_after_each_append(spark, staged, monk
             appends += 1
 
 
-def test_a_start_in_the_far_future_loses_no_window(spark, staged):
-    wh = Warehouse.scratch(spark)
+def test_a_start_in_the_far_future_loses_no_window(spark, staged, tmp_path):
+    source, counts, checkpoint = (str(tmp_path / n) for n in ("rows", "counts", "checkpoint"))
     first = staged([trip("R1"), trip("R9", start="2031-01-01 00:00:00")])
     second = staged([trip("R2"), trip("R3", start="2025-03-02 09:00:00"), trip("R4", arrived=T0 + datetime.timedelta(days=2))])
     for batch in (first, second, second):
-        count_arrivals(wh, batch)
-    got = {(r.window_start.isoformat(), r.rides) for r in hourly_station_counts(wh).collect()}
+        batch.coalesce(1).write.mode("append").parquet(source)
+        start_hourly_counts(spark.readStream.schema(batch.schema).parquet(source), counts, checkpoint).awaitTermination()
+    got = {(r.window_start.isoformat(), r.rides) for r in hourly_station_counts(spark, counts, checkpoint).collect()}
     assert got == {("2025-03-01T10:00:00", 2), ("2031-01-01T00:00:00", 1), ("2025-03-02T09:00:00", 1)}
 
 

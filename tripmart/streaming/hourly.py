@@ -7,7 +7,8 @@ window of its own and closes none.
 
 Spark's state store holds the rides of each open window. Once no row can count
 for a window any more, its count is written and its rides are forgotten. Rows
-are expected in order of arrival, give or take ``DISORDER``.
+are expected in order of arrival, give or take ``DISORDER``. Most stations see
+only a few rides an hour, so all stations of an hour share one state.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tripmart.functions import epoch_seconds, parse_timestamp_lenient
 DISORDER = "1 hour"
 # Hours are numbered from the start of 1970, by the clock on the wall.
 COUNTS = "hour long, station_code string, rides long"
+# Each different ride of an hour, and the station that it started from.
+RIDES = "stations array<string>, rides array<string>"
 
 
 def closed_windows(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
@@ -32,14 +35,15 @@ def closed_windows(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataF
     open_hours = allowed_lateness_hours + 1
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rides = set(state.get[0]) if state.exists else set()
+        stations, rides = state.get if state.exists else ([], [])
+        known = pd.DataFrame({"station_code": stations, "ride_id": rides}, dtype=object)
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame({"hour": [key[0]], "station_code": [key[1]], "rides": [len(rides)]})
+            counts = known.groupby("station_code").size()
+            yield pd.DataFrame({"hour": key[0], "station_code": counts.index, "rides": counts.to_numpy()})
             return
-        for batch in batches:
-            rides.update(batch["ride_id"])
-        state.update((sorted(rides),))
+        known = pd.concat([known, *(batch[["station_code", "ride_id"]] for batch in batches)]).drop_duplicates()
+        state.update((known["station_code"].tolist(), known["ride_id"].tolist()))
         state.setTimeoutTimestamp((int(key[0]) + open_hours) * 3_600_000)
 
     started = parse_timestamp_lenient("started_at")
@@ -51,8 +55,8 @@ def closed_windows(stream: DataFrame, allowed_lateness_hours: int = 24) -> DataF
     )
     rows = rows.where((F.col("received") <= (F.col("hour") + open_hours) * 3600) & F.col("station_code").isNotNull() & F.col("ride_id").isNotNull())
     timed = rows.withColumn("arrived", F.timestamp_seconds("received")).withWatermark("arrived", DISORDER)
-    groups = timed.select("hour", "station_code", "ride_id", "arrived").groupBy("hour", "station_code")
-    return groups.applyInPandasWithState(count, COUNTS, "rides array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    groups = timed.select("hour", "station_code", "ride_id", "arrived").groupBy("hour")
+    return groups.applyInPandasWithState(count, COUNTS, RIDES, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_hourly_counts(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
@@ -67,7 +71,8 @@ def hourly_station_counts(spark: SparkSession, folder: str, checkpoint: str) ->
     Closed windows come from ``folder``, open ones from the state of the stopped stream.
     """
     state = spark.read.format("statestore").load(checkpoint)
-    still_open = state.selectExpr("key.hour", "key.station_code", "CAST(size(value.groupState.rides) AS long) AS rides")
+    rides = state.selectExpr("key.hour", "inline(arrays_zip(value.groupState.stations, value.groupState.rides)) AS (station_code, ride_id)")
+    still_open = rides.groupBy("hour", "station_code").agg(F.count(F.lit(1)).alias("rides"))
     counts = spark.read.schema(COUNTS).parquet(folder).unionByName(still_open)
     start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS int))")
     return counts.select(start.alias("window_start"), "station_code", "rides")
