@@ -109,15 +109,16 @@ def test_batch_sequence_loads_each_ride_once_and_resumes(spark, small_dir):
     assert wh.read("fact_trip").count() == fact.count()
 
 
-def test_keys_are_found_when_joins_are_planned_anew(spark, small_dir):
+@pytest.mark.parametrize("load", [warehouse.fact_trip_load, warehouse.fact_trip_load_raw_case])
+def test_keys_are_found_when_joins_are_planned_anew(spark, small_dir, load):
     # Joins begin as sort-merge joins, and adaptive execution turns them into broadcasts.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m", "spark.sql.unionOutputPartitioning": "true"}
-    want = warehouse.fact_trip_load(spark, small_dir).count()
+    want = load(spark, small_dir).count()
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        assert warehouse.fact_trip_load(spark, small_dir).count() == want > 0
+        assert load(spark, small_dir).count() == want > 0
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
