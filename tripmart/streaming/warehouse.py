@@ -25,7 +25,7 @@ from tripmart.operators.rows import first_by
 from tripmart.plans.dimensions import dimension_delta, station_members
 from tripmart.plans.facts import resolve
 from tripmart.plans.staging import prepare, station_sightings
-from tripmart.sources.tables import Warehouse
+from tripmart.sources.tables import Warehouse, store
 
 SIGHTED = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("sighted_at", T.TimestampNTZType())])
 SEEN = T.StructType([T.StructField("ride_id", T.StringType())])
@@ -54,11 +54,11 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.create("stream_seen_rides", SEEN)
     wh.create("stream_loaded", LOADED)
     wh.create("stream_stations", SIGHTED)
-    prepared = prepare(batch).checkpoint(eager=True)
+    prepared = store(prepare(batch))
 
     wh.begin_load()
     unseen = skip_present(wh.without_stored_rides(prepared), wh.read("stream_seen_rides"), "ride_id")
-    firsts = _earliest_rows(unseen).checkpoint(eager=True)
+    firsts = store(_earliest_rows(unseen))
 
     stations = wh.read("dim_station")
     sightings = station_sightings(prepared, keep=("ride_id", "received_at", "start_ts"))
@@ -83,7 +83,7 @@ def load_stream_batch(wh: Warehouse, batch: DataFrame) -> None:
     eligible = checked.where(~F.coalesce(too_early, F.lit(False))).select(*firsts.columns)
 
     dims = {t: wh.read(t) for t in ("dim_time", "dim_rider", "dim_bike", "dim_station")}
-    loaded = resolve(eligible, dims).loaded.checkpoint(eager=True)
+    loaded = resolve(eligible, dims).loaded
     business = loaded.select(
         "ride_id",
         F.col("start_ts").alias("started_at"),
