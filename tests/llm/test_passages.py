@@ -60,3 +60,13 @@ def test_short_runs_of_one_pattern_repeat_themselves(make_docs):
         unit = "".join(rng.choice(list("-=*xyz"), rng.integers(1, 40)))
         rows.append((i, around + (unit * 200)[: rng.integers(100, 100 + 3 * len(unit))] + around[::-1]))
     assert found(make_docs(rows)) == sorted(plain_removal(rows, 100), key=repr)
+
+
+def test_shards_are_merged_two_bytes_a_round(monkeypatch):
+    strings = [(str(i) + "".join(np.random.default_rng(i % 2).choice(list("abcdefgh"), 300))).encode() for i in range(6)]
+    sort, sorts = np.argsort, []
+    monkeypatch.setattr(passages.np, "argsort", lambda *a, **k: sorts.append(1) or sort(*a, **k))
+    for length in (99, 100):
+        sorts.clear()
+        later, _ = passages.later_starts(strings, np.arange(6) << 32, length)
+        assert len(later) == 4 * (301 - length) and len(sorts) < 1.5 * length

@@ -10,10 +10,10 @@ later ones go as a whole.
 What is left are different segments under one name: text around the ends of
 copies, mostly. Small shards of them get transforms of their own. These are
 merged by refining how they interleave: each round takes every suffix to the one
-that starts a byte earlier, so after ``n`` rounds the suffixes of all shards are
-in the order of their first ``n`` bytes, without being sorted together. Suffixes
-that are still alike after ``length`` rounds are an interval of repeats, and all
-but its earliest start go.
+that starts two bytes earlier, so after ``n`` rounds the suffixes of all shards
+are in the order of their first ``2 * n`` bytes, without being sorted together.
+Suffixes that are still alike after ``length`` bytes are an interval of repeats,
+and all but its earliest start go.
 """
 
 from __future__ import annotations
@@ -144,40 +144,48 @@ def named_segments(texts: DataFrame, length: int) -> DataFrame:
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of all rotations of different strings, each with an end, and the byte before each rotation."""
+    """The order of all rotations of different strings, each with an end, and the two bytes before each rotation."""
     data = np.frombuffer(b"".join(s + bytes([END]) for s in strings), "u1")
     sizes = np.array([len(s) + 1 for s in strings])
     ends = np.cumsum(sizes)
     step, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
     step[ends - 1], before[ends - sizes] = ends - sizes, ends - 1
-    rank, jump = data.astype("i8"), step
+    # Eight bytes of a rotation fit in one number.
+    key, jump = data.astype("u8"), step
+    for bits in (8, 16, 32):
+        key, jump = (key << np.uint64(bits)) | key[jump], jump[jump]
+    rank = np.empty(len(data), dtype="i8")
     for _ in range(64):
-        # Ranks over twice as many bytes, until all rotations differ.
-        key = rank * (len(data) + 256) + rank[jump]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.r_[False, key[order[1:]] != key[order[:-1]]].cumsum()
-        rank, jump = np.empty_like(rank), jump[jump]
         rank[order] = new
         if new[-1] == len(data) - 1:
             break
-    return order, data[before[order]]
+        # Ranks over twice as many bytes, until all rotations differ.
+        key, jump = rank * len(data) + rank[jump], jump[jump]
+    nearest = before[order]
+    return order, data[before[nearest]].astype("u2") << 8 | data[nearest]
 
 
-def interleave(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def interleave(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge transforms: which of them each place of the merged order comes from, and the interval that it is in.
 
-    Places in one interval have their first ``rounds`` bytes in common.
+    Places in one interval have their first ``length`` bytes in common.
     """
     source = np.repeat(np.arange(len(transforms), dtype="u1"), [len(t) for t in transforms])
     bytes_before, interval = np.concatenate(transforms), np.zeros(len(source), dtype="i4")
-    before = np.empty_like(bytes_before)
-    for _ in range(rounds):
+    new = np.zeros(len(source), dtype=bool)
+    # An odd length begins with a round of one byte.
+    for taken in [1] * (length % 2) + [2] * (length // 2):
+        before = np.empty_like(bytes_before)
         before[np.argsort(source, kind="stable")] = bytes_before
+        if taken == 1:
+            before = before.astype("u1")
         order = np.argsort(before, kind="stable")
         source, interval, first = source[order], interval[order], before[order]
-        new = (interval[1:] != interval[:-1]) | (first[1:] != first[:-1])
-        interval[0] = 0
-        np.cumsum(new, out=interval[1:])
+        np.not_equal(interval[1:], interval[:-1], out=new[1:])
+        new[1:] |= first[1:] != first[:-1]
+        np.cumsum(new, out=interval)
         if interval[-1] == len(interval) - 1:
             break
     return source, interval
