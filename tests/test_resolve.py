@@ -30,3 +30,21 @@ def test_rides_are_loaded_narrow_or_rejected_with_the_first_missing_key(spark):
         "start station": "start_station", "end station": "end_station", "start time": "start_time",
         "end time": "end_time", "no time": "start_time", "rider": "rider",
     }
+
+
+def test_a_load_looks_times_up_as_they_are_stored_and_marks_rides_with_the_same_keys(spark):
+    # Rides made up for this test: (id, start, end, end station).
+    noon, one = "2025-01-01 12:00:00", "2025-01-01 13:00:00"
+    rides = [("a", noon, one, "A"), ("b", noon, one, "A"), ("c", noon, noon, "A"), ("c", noon, noon, "A"), ("d", None, one, "A"), ("e", noon, one, None)]
+    rows = spark.createDataFrame(rides, "ride_id string, started_at string, ended_at string, end_station_id string")
+    rows = rows.selectExpr("*", "'A' AS start_station_id", "'x' AS member_casual", "'x' AS rideable_type", "'' AS start_station_name", "'' AS end_station_name", *[f"0D AS {c}" for c in ("start_lat", "start_lng", "end_lat", "end_lng")])
+    dims = {
+        "dim_time": spark.createDataFrame([(1, noon), (2, one)], "time_key long, t string").selectExpr("time_key", "CAST(t AS timestamp_ntz) AS ts"),
+        "dim_rider": spark.createDataFrame([(5, "x")], "rider_key long, rider_type string"),
+        "dim_bike": spark.createDataFrame([(6, "x")], "bike_key long, bike_type string"),
+        "dim_station": spark.createDataFrame([(7, "A")], "station_key long, station_code string"),
+    }
+    found = resolve(prepare(rows), dims, near=True)
+    assert sorted((r.ride_id, r.shares_keys) for r in found.loaded.collect()) == [("a", True), ("b", True), ("c", False)]
+    assert sorted((r.ride_id, r.reason) for r in found.rejected.collect()) == [("d", "start_time"), ("e", "end_station")]
+    assert "time_key" not in found.rejected._jdf.queryExecution().optimizedPlan().toString()
