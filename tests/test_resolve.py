@@ -1,8 +1,11 @@
 """Rides find their six keys, or the reason why not; only what a fact row needs is moved to find them."""
 
 from tripmart import schemas
+from tripmart.jobs import warehouse
+from tripmart.plans import facts
 from tripmart.plans.facts import resolve
 from tripmart.plans.staging import prepare
+from tripmart.sources.tables import store
 
 
 def test_rides_are_loaded_narrow_or_rejected_with_the_first_missing_key(spark):
@@ -48,3 +51,10 @@ def test_a_load_looks_times_up_as_they_are_stored_and_marks_rides_with_the_same_
     assert sorted((r.ride_id, r.shares_keys) for r in found.loaded.collect()) == [("a", True), ("b", True), ("c", False)]
     assert sorted((r.ride_id, r.reason) for r in found.rejected.collect()) == [("d", "start_time"), ("e", "end_station")]
     assert "time_key" not in found.rejected._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_raw_case_rides_are_looked_up_once(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(facts, "store", lambda rows: stored.append(rows.columns) or store(rows))
+    warehouse.fact_trip_load_raw_case(spark, small_dir)
+    assert len([columns for columns in stored if "ride_id" in columns]) == 1
