@@ -2,6 +2,7 @@
 
 from tripmart import schemas
 from tripmart.jobs import warehouse
+from tripmart.jobs.facts import reconciliation
 from tripmart.plans import facts
 from tripmart.plans.facts import resolve
 from tripmart.plans.staging import prepare
@@ -58,3 +59,15 @@ def test_raw_case_rides_are_looked_up_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(facts, "store", lambda rows: stored.append(rows.columns) or store(rows))
     warehouse.fact_trip_load_raw_case(spark, small_dir)
     assert len([columns for columns in stored if "ride_id" in columns]) == 1
+
+
+def test_only_rides_staged_again_are_compared_in_full(spark):
+    # Staged rows made up for this test; one has no ride id.
+    rides = [("a", "x"), ("b", "x"), ("b", "x"), ("b", "y"), (None, "x"), (None, "y")]
+    rows = spark.createDataFrame(rides, "ride_id string, end_station_name string")
+    rows = rows.selectExpr("*", *[f"'' AS {c}" for c in schemas.TRIP_COLUMNS if c not in rows.columns])
+    none = rows.select("ride_id").where("false")
+    traced = reconciliation(rows, none, {"quarantine": none, "fact_trip": rows.where("ride_id = 'a'")})
+    assert {tuple(r) for r in traced.collect()} == {("a", 1, 1, "loaded"), ("b", 3, 2, "rejected"), (None, 2, 2, "rejected")}
+    plan = traced._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate" in step and "end_station_name" in step]

@@ -21,7 +21,7 @@ from tripmart.jobs.sql_common import (
     incremental_ctes,
     truncate_code_sql,
 )
-from tripmart.operators.lookups import lookup
+from tripmart.operators.lookups import BROADCAST_IDS, broadcast_if_small, ids_of, lookup
 from tripmart.operators.quality import check_not_null
 from tripmart.plans import variants
 from tripmart.plans.dimensions import dimension_delta
@@ -108,9 +108,13 @@ def _incremental(spark: SparkSession, folder: str):
 
 def reconciliation(raw: DataFrame, stored_fact: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
     """Trace every staged ride id: stored before, quarantined, loaded or rejected."""
-    trip = schemas.TRIP_COLUMNS
-    versions = raw.groupBy(*trip).agg(F.count(F.lit(1)).alias("n"))
-    per_ride = versions.groupBy("ride_id").agg(F.sum("n").alias("staged_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    rides = raw.groupBy("ride_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    # Only rows of rides staged more than once need to be compared in full.
+    repeated = ids_of(rides.where("staged_rows > 1")).withColumnRenamed("ride_id", "_id")
+    rows = raw.select(*schemas.TRIP_COLUMNS).join(repeated, F.col("ride_id").eqNullSafe(F.col("_id")), "left_semi").distinct()
+    different = broadcast_if_small(rows.groupBy(F.col("ride_id").alias("_id")).agg(F.count(F.lit(1)).alias("n")), BROADCAST_IDS)
+    per_ride = rides.join(different, F.col("ride_id").eqNullSafe(F.col("_id")), "left")
+    per_ride = per_ride.select("ride_id", "staged_rows", F.coalesce("n", F.lit(1)).alias("distinct_rows"))
     was_stored = per_ride.select("ride_id").join(stored_fact.select("ride_id"), "ride_id", "left_semi").withColumn("s", F.lit(1))
     held = written["quarantine"].select("ride_id").distinct().withColumn("q", F.lit(1))
     loaded = written["fact_trip"].select("ride_id").distinct().withColumn("l", F.lit(1))
