@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tripmart import schemas
 from tripmart.operators.keys import dense_keys
 from tripmart.operators.rows import first_by
 
@@ -34,3 +35,24 @@ def test_first_by_hot_key_and_null_last(spark):
     df = spark.createDataFrame(rows, "k string, o long, v string")
     got = {r.k: r.v for r in first_by(df, ["k"], ["o"], ["v"]).collect()}
     assert got == {"hot": "n1", "cold": "c"}
+
+
+def test_first_sightings_break_ties_and_use_untimed_rides_last(spark):
+    from tripmart.plans.dimensions import first_sightings
+    from tripmart.plans.staging import prepare
+
+    def row(ride, time, a, b):
+        return ride, "bike", time, time, *a[::-1], *b[::-1], 1.0, 2.0, 3.0, 4.0, "member", "f", None
+
+    early, late = "2025-01-01 10:00:00", "2025-01-02 10:00:00"
+    rows = [
+        row("R3", late, ("A", "late"), ("B", "end")),
+        row("R2", early, ("A", "tie R2"), ("C", "end, timed")),
+        row("R1", early, ("A", "tie R1"), ("D", None)),
+        row("R4", None, ("B", "start, untimed"), ("A", "end")),
+        row("R5", None, ("E", "z"), ("E", "end")),
+        row("R5", None, ("E", "y"), (None, "no code")),
+    ]
+    found = first_sightings(prepare(spark.createDataFrame(rows, schemas.RAW_STAGING))).collect()
+    got = {r.station_code: (r.station_name, r.latitude, r.longitude) for r in found}
+    assert len(found) == 4 and got == {"A": ("tie R1", 1.0, 2.0), "B": ("start, untimed", 1.0, 2.0), "C": ("end, timed", 3.0, 4.0), "E": ("y", 1.0, 2.0)}

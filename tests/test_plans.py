@@ -40,3 +40,16 @@ def test_stored_time_reads_are_bounded_to_the_batch(spark, small_dir):
     bounded = times.where(within("ts", value_range(batch, ["start_ts", "end_ts"]), keep_null=True))
     text = plan_text(bounded)
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts," in text
+
+
+def test_only_the_earliest_sightings_are_sorted(spark, small_dir):
+    from tripmart.plans.dimensions import first_sightings
+    from tripmart.plans.staging import prepare
+    from tripmart.sources.tables import read_parquet_table
+
+    lines = plan_text(first_sightings(prepare(read_parquet_table(spark, small_dir, "trip_records")))).splitlines()
+    # Sorting all sightings would not fit into memory: a join first leaves those of each station's first moment.
+    sorts = [n for n, line in enumerate(lines) if "Sort [station_code" in line]
+    left = [n for n, line in enumerate(lines) if "LeftSemi" in line]
+    scans = [n for n, line in enumerate(lines) if "FileScan" in line]
+    assert sorts and left and min(sorts) < left[0] < scans[0]
