@@ -102,3 +102,13 @@ def test_a_rewrite_stopped_anywhere_leaves_a_whole_table(spark, monkeypatch):
     assert rows() == new
     with pytest.raises(ValueError):
         wh.replace_columns("fact_trip", {})
+
+
+def test_a_stored_batch_is_read_by_several_tasks(spark):
+    from tripmart.sources.tables import store
+
+    # All rows lie in one partition, as the rides of one month do in a table sorted by time.
+    rows = spark.range(0, 4_000_000, 1, 1).selectExpr("id", "hash(id) AS mixed", "CAST(id % 2 AS int) AS part")
+    batch = store(rows, by="part").where("part = 1")
+    per_task = batch.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(r[1] for r in per_task) == 2_000_000
